@@ -16,3 +16,8 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_model_query_matches_sql(spark, sf001, name, query, sql):
     assert_matches(query(spark, sf001), sql, sf001, key=["ticker", "date"])
+
+
+def test_standardize_features(spark, sf001):
+    from marketframe.queries import regimes as rq
+    assert_matches(rq.standardize_features(spark, sf001), rq.STANDARDIZE_FEATURES_SQL, sf001, key=["ticker", "date"])
