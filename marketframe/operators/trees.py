@@ -117,12 +117,16 @@ def fit_trees(rows: DataFrame, inputs, keys=("ticker",), label: str = "target",
             levels.append(level)
             break
         with_split = stats.join(splits, [*keys, "node"], "left")
-        internal = with_split.filter(F.col("f").isNotNull()).select(*_node_rows(
-            keys, F.col("node"), depth, F.col("w_up"), F.col("w_down"), F.col("n"),
-            feature=F.element_at(names, F.col("f") + 1), threshold=F.col("threshold"), gain=F.col("gain")))
-        leaves = with_split.filter(F.col("f").isNull()).select(
-            *_node_rows(keys, F.col("node"), depth, F.col("w_up"), F.col("w_down"), F.col("n")))
-        levels.append(internal.unionByName(leaves).checkpoint())
+        split = F.col("f").isNotNull()
+        levels.append(with_split.select(
+            *keys, F.col("node").cast("long").alias("node_id"), F.lit(depth).cast("int").alias("depth"),
+            F.when(split, F.element_at(names, F.col("f") + 1)).alias("feature"),
+            F.when(split, F.col("threshold")).alias("threshold"),
+            F.when(split, F.col("node") * 2).cast("long").alias("left_id"),
+            F.when(split, F.col("node") * 2 + 1).cast("long").alias("right_id"),
+            F.col("n").cast("long").alias("n_rows"), F.col("w_down").cast("double").alias("weight_down"),
+            F.col("w_up").cast("double").alias("weight_up"), F.when(split, F.col("gain")).alias("gain"),
+        ).checkpoint())
         moved = work.join(splits, [*keys, "node"], "left")
         go_left = F.element_at(F.col(features), F.col("f") + 1) <= F.col("threshold")
         work = moved.select(

@@ -114,7 +114,7 @@ def score_rows(features: DataFrame, nodes: DataFrame, inputs=tuple(MODEL_INPUTS)
     return trees.score(matrix, nodes, inputs)
 
 
-def model_metadata(spark: SparkSession, report: DataFrame, inputs, trained_at: str, cv: DataFrame | None = None,
+def model_metadata(spark: SparkSession, report: DataFrame, inputs, trained_at, cv: DataFrame | None = None,
                    threshold: float = THRESHOLD) -> DataFrame:
     """One metadata row per trained ticker: input order, threshold, parameters and metrics."""
     out = report.filter(F.col("status") == "trained")
@@ -125,7 +125,7 @@ def model_metadata(spark: SparkSession, report: DataFrame, inputs, trained_at: s
     return out.select(
         "ticker", F.array(*[F.lit(c) for c in inputs]).alias("features"), F.lit("target").alias("target"),
         F.lit(float(threshold)).alias("threshold"), F.lit(json.dumps(TREE_PARAMS, sort_keys=True)).alias("params"),
-        F.lit(trained_at).cast("timestamp").alias("trained_at"),
+        (F.lit(trained_at) if isinstance(trained_at, str) else trained_at).cast("timestamp").alias("trained_at"),
         "depth", "n_leaves", "train_accuracy", "test_accuracy", "cv_mean", "cv_std")
 
 
