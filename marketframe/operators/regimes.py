@@ -7,6 +7,8 @@ centroids, an 8x8 covariance) come back to the driver; rows never do.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -91,23 +93,25 @@ def inertia_of(df: DataFrame, centroids, cols, label: str = "cluster") -> float:
 
 
 def fit_kmeans(standardized: DataFrame, cols, k: int = 4, n_init: int = 10, seed: int = 42,
-               max_iter: int = 300, tol: float = 1e-6, refine_iter: int = 100) -> tuple[list[list[float]], float]:
+               max_iter: int = 300, tol: float = 1e-4, refine_iter: int = 100,
+               parallel_starts: int = 4) -> tuple[list[list[float]], float]:
     """Best-of-``n_init`` k-means on the standardised columns; returns centroids and inertia.
 
-    Each start is an MLlib fit (k-means|| initialisation, distributed Lloyd iterations).  The
-    best start is then refined with exact Lloyd steps as DataFrame aggregates until no row
+    Each start is an MLlib fit (k-means|| initialisation, distributed Lloyd iterations); up to
+    ``parallel_starts`` of them run as concurrent Spark jobs.  The best start is then refined with exact Lloyd steps as DataFrame aggregates until no row
     changes cluster, so every row ends nearest to the mean of its own cluster.
     """
     vec = VectorAssembler(inputCols=list(cols), outputCol="__v").transform(standardized.select(*cols))
     vec = vec.select("__v").persist()
-    best = None
-    for i in range(n_init):
+
+    def start(i):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="__v").fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = ([list(map(float, c)) for c in model.clusterCenters()], cost)
+        return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
+
+    with ThreadPoolExecutor(max_workers=min(parallel_starts, n_init)) as pool:
+        fits = list(pool.map(start, range(n_init)))
     vec.unpersist()
-    cents = best[0]
+    cents = min(fits, key=lambda f: f[0])[1]
     data = standardized.select(*cols).persist()
     labels = data.withColumn("cluster", nearest_centroid(cents, cols))
     for _ in range(refine_iter):

@@ -15,8 +15,14 @@ def feature_table(bars: DataFrame, with_risk: bool = True, risk_window: int = 25
 
     The whole chain is one plan: one exchange on ``ticker``, one sort on ``(ticker, date)``,
     window operators and projections.  A ticker's rows depend only on that ticker's bars.
+
+    The exchange uses the session's shuffle partition count explicitly.  The windows cost about
+    250 row steps per bar, far more than the bytes suggest, so letting adaptive execution merge
+    the partitions by size would leave a few tasks doing all of it.
     """
-    out = calendar_features(technical_features(gap_features(bars.select(*BAR_COLUMNS))))
+    partitions = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bars = bars.select(*BAR_COLUMNS).repartition(partitions, "ticker")
+    out = calendar_features(technical_features(gap_features(bars)))
     if with_risk:
         out = risk_features(out, window=risk_window, dt=dt, iterations=iterations, seed=seed)
         return out.select(*FEATURE_COLUMNS)

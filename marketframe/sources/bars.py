@@ -66,12 +66,15 @@ def checked_lines(raw_bars: DataFrame, downloads: DataFrame) -> DataFrame:
     require_columns(downloads, DOWNLOAD_COLUMNS, "bar downloads")
     lines = raw_bars.select(
         "file_name", "line_no",
-        ticker_from_file_name("file_name").alias("ticker"),
         bar_date("date").alias("date"),
         *[F.col(c).cast("double").alias(c) for c in PRICE_COLUMNS],
         nan_to_null(F.col("volume").cast("double")).alias("volume"),
     )
-    lines = lines.join(downloads.select("file_name", "downloaded_at"), "file_name", "left")
+    files = downloads.select("file_name", "downloaded_at", ticker_from_file_name("file_name").alias("__file_ticker"))
+    lines = lines.join(files, "file_name", "left")
+    # The ticker is parsed once per download record; only lines without one parse it themselves.
+    lines = lines.withColumn("ticker", F.coalesce(F.col("__file_ticker"), ticker_from_file_name("file_name")))
+    lines = lines.drop("__file_ticker")
     return lines.withColumn("reason", _reason(F.col("ticker"), F.col("date")))
 
 
