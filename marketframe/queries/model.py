@@ -72,3 +72,30 @@ SELECT ticker, date, target,
   CAST(count(*) OVER (PARTITION BY ticker) AS DOUBLE)
     / (count(DISTINCT target) OVER (PARTITION BY ticker) * count(*) OVER (PARTITION BY ticker, target)) AS weight
 FROM train"""
+
+
+def correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, pairs of model inputs whose absolute Pearson correlation exceeds 0.9."""
+    from marketframe.operators.correlation import correlated_features as correlated
+
+    return correlated(tables.features(spark, data_dir))
+
+
+def _finite(c: str) -> str:
+    return f'CASE WHEN isfinite(CAST("{c}" AS DOUBLE)) THEN CAST("{c}" AS DOUBLE) END'
+
+
+CORRELATED_FEATURES_SQL = FEATURE_TABLE_SQL + """
+, long AS (
+  SELECT ticker, date, pos, feature, v FROM (
+    SELECT ticker, date, """ + ", ".join(f'{_finite(c)} AS "{c}"' for c in MODEL_INPUTS) + """ FROM feature_table)
+  UNPIVOT INCLUDE NULLS (v FOR feature IN (""" + ", ".join(f'"{c}"' for c in MODEL_INPUTS) + """))
+  JOIN (VALUES """ + ", ".join(f"({i}, '{c}')" for i, c in enumerate(MODEL_INPUTS)) + """) p(pos, name) ON p.name = feature
+), pairs AS (
+  SELECT a.ticker, a.pos AS i, b.pos AS j, a.feature AS feature_a, b.feature AS feature_b,
+         regr_sxy(b.v, a.v) AS sxy, regr_sxx(b.v, a.v) AS sxx, regr_syy(b.v, a.v) AS syy
+  FROM long a JOIN long b ON a.ticker = b.ticker AND a.date = b.date AND a.pos < b.pos
+  GROUP BY a.ticker, a.pos, b.pos, a.feature, b.feature
+)
+SELECT ticker, feature_a, feature_b, sxy / sqrt(sxx * syy) AS correlation
+FROM pairs WHERE sxx > 0 AND syy > 0 AND abs(sxy / sqrt(sxx * syy)) > 0.9"""

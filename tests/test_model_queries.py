@@ -21,3 +21,17 @@ def test_model_query_matches_sql(spark, sf001, name, query, sql):
 def test_standardize_features(spark, sf001):
     from marketframe.queries import regimes as rq
     assert_matches(rq.standardize_features(spark, sf001), rq.STANDARDIZE_FEATURES_SQL, sf001, key=["ticker", "date"])
+
+
+def test_correlated_features(spark, sf001):
+    assert_matches(q.correlated_features(spark, sf001), q.CORRELATED_FEATURES_SQL, sf001,
+                   key=["ticker", "feature_a", "feature_b"], rel=1e-7)
+
+
+def test_constant_and_duplicate_columns(spark):
+    from marketframe.operators.correlation import correlated_features
+    # Made-up rows: a constant column, an exact copy, and a NULL in one input.
+    rows = [("T", float(i), 5.0, float(i), None if i == 3 else float(i % 3)) for i in range(10)]
+    df = spark.createDataFrame(rows, "ticker string, a double, c double, a_copy double, z double")
+    got = {(r.feature_a, r.feature_b): r.correlation for r in correlated_features(df, ["a", "c", "a_copy", "z"]).collect()}
+    assert list(got) == [("a", "a_copy")] and abs(got[("a", "a_copy")] - 1.0) < 1e-12
