@@ -112,9 +112,9 @@ def fit_trees(rows: DataFrame, inputs, keys=("ticker",), label: str = "target",
             splits = cand.groupBy(*keys, "node").agg(best.alias("s")).select(
                 *keys, "node", F.col("s.f").alias("f"), F.col("s.threshold").alias("threshold"),
                 F.col("s.gain").alias("gain")).checkpoint()
-        if splits is None:
+        if splits is None or splits.isEmpty():
             level = stats.select(*_node_rows(keys, F.col("node"), depth, F.col("w_up"), F.col("w_down"), F.col("n")))
-            levels.append(level)
+            levels.append(level.checkpoint())
             break
         with_split = stats.join(splits, [*keys, "node"], "left")
         split = F.col("f").isNotNull()
@@ -126,7 +126,7 @@ def fit_trees(rows: DataFrame, inputs, keys=("ticker",), label: str = "target",
             F.when(split, F.col("node") * 2 + 1).cast("long").alias("right_id"),
             F.col("n").cast("long").alias("n_rows"), F.col("w_down").cast("double").alias("weight_down"),
             F.col("w_up").cast("double").alias("weight_up"), F.when(split, F.col("gain")).alias("gain"),
-        ).checkpoint())
+        ))
         moved = work.join(splits, [*keys, "node"], "left")
         go_left = F.element_at(F.col(features), F.col("f") + 1) <= F.col("threshold")
         work = moved.select(
@@ -135,8 +135,6 @@ def fit_trees(rows: DataFrame, inputs, keys=("ticker",), label: str = "target",
              .when(go_left, F.col("node") * 2).otherwise(F.col("node") * 2 + 1).alias("node"),
             (F.col("__active") & F.col("f").isNotNull()).alias("__active"),
         ).checkpoint()
-        if work.filter("__active").isEmpty():
-            break
     nodes = levels[0]
     for level in levels[1:]:
         nodes = nodes.unionByName(level)

@@ -59,7 +59,7 @@ def train_by_ticker(features: DataFrame, inputs=tuple(MODEL_INPUTS), test_size:
     Returns ``(nodes, report, rows)``: the node table, one report row per ticker (status
     ``trained`` or ``skipped`` with NULL figures), and the labelled model rows.
     """
-    rows = training_rows(features, inputs, test_size)
+    rows = training_rows(features, inputs, test_size).checkpoint()
     train = rows.filter(F.col("split") == "train")
     ok = eligible(train)
     train_ok = class_weights(train.join(ok, "ticker", "left_semi"))

@@ -17,8 +17,15 @@ from marketframe.sources.storage import write_json_lines
 Z_COLUMNS = [regimes.z_name(c) for c in REGIME_INPUTS]
 
 
+def regime_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature columns the regime jobs read, computed once and checkpointed."""
+    cols = ["ticker", "date", "open", "close", "overnight_delta", "day_of_week", "volume_spike", "abnormal",
+            *REGIME_INPUTS]
+    return tables.features(spark, data_dir, with_risk=False).select(*cols).checkpoint()
+
+
 def _standardized(spark: SparkSession, data_dir: str):
-    feats = tables.features(spark, data_dir, with_risk=False)
+    feats = regime_rows(spark, data_dir)
     stats = regimes.scaling(feats)
     return feats, stats, regimes.standardize(feats, stats)
 

@@ -16,13 +16,18 @@ from marketframe.session import work_dir
 from marketframe.sources.storage import write_by_ticker
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, computed once per job and checkpointed to the shared folder."""
+    return tables.features(spark, data_dir).checkpoint()
+
+
 def _run_stamp() -> F.Column:
     return F.current_timestamp()
 
 
 def train_trees_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """An independent direction tree per ticker, fitted in one job; stores every tree."""
-    feats = tables.features(spark, data_dir)
+    feats = _features(spark, data_dir)
     nodes, report, _ = training.train_by_ticker(feats)
     layout = StoreLayout(work_dir(spark, "train_trees_by_ticker"))
     meta = training.model_metadata(spark, report, training.inputs_for(True), _run_stamp())
@@ -32,12 +37,12 @@ def train_trees_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold stratified accuracy of each ticker's direction tree on its training rows."""
-    return training.cross_validate(tables.features(spark, data_dir))
+    return training.cross_validate(_features(spark, data_dir))
 
 
 def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One MLlib tree over all tickers' training rows together: shape and hold-out accuracy."""
-    _, report = training.train_pooled_tree(tables.features(spark, data_dir))
+    _, report = training.train_pooled_tree(_features(spark, data_dir))
     return report
 
 
@@ -52,7 +57,7 @@ def _train_and_store(spark, feats, layout, with_risk=True, validate=True):
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every ticker's tree with its metadata, load it back and score all feature rows."""
-    feats = tables.features(spark, data_dir)
+    feats = _features(spark, data_dir)
     layout = StoreLayout(work_dir(spark, "model_store"))
     _train_and_store(spark, feats, layout, validate=False)
     nodes, meta = training.load_models(spark, layout.models)
@@ -63,7 +68,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: label, split, weight, fit per ticker, cross-validate and store the models."""
-    feats = tables.features(spark, data_dir)
+    feats = _features(spark, data_dir)
     layout = StoreLayout(work_dir(spark, "model_training_run"))
     report, cv = _train_and_store(spark, feats, layout)
     return report.join(cv, "ticker", "left")
@@ -83,7 +88,7 @@ def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The calibration table is written next to the models.
     """
-    feats = tables.features(spark, data_dir)
+    feats = _features(spark, data_dir)
     layout = StoreLayout(work_dir(spark, "model_evaluation_run"))
     _train_and_store(spark, feats, layout, validate=False)
     _, _, cls, conf = _evaluate(spark, feats, layout)
@@ -92,7 +97,7 @@ def model_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_cycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate and backtest every ticker in turn, then write and return the scorecard."""
-    feats = tables.features(spark, data_dir)
+    feats = _features(spark, data_dir)
     layout = StoreLayout(work_dir(spark, "model_cycle_run"))
     _train_and_store(spark, feats, layout)
     nodes, scored, cls, conf = _evaluate(spark, feats, layout)
@@ -108,7 +113,7 @@ def model_cycle_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and backtest each ticker with and without the risk inputs and compare the two records."""
-    feats = tables.features(spark, data_dir)
+    feats = _features(spark, data_dir)
     root = work_dir(spark, "feature_ablation")
     log = None
     for with_risk in (False, True):
