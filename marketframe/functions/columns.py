@@ -6,7 +6,7 @@ inside the JVM and inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Threshold tests compare values rounded to this many decimals, so that two engines that add
@@ -86,3 +86,61 @@ def zero_if_missing(x: str | Column) -> Column:
     """Cast to double and turn NULL, NaN and infinite values into 0."""
     x = col(x).cast("double")
     return F.when(is_finite(x), x).otherwise(F.lit(0.0))
+
+
+def with_trailing_moments(df: DataFrame, x: str, n: int, prefix: str, lag_end: int = 0,
+                          ticker: str = "ticker", date: str = "date") -> DataFrame:
+    """Add ``{prefix}_n``, ``{prefix}_mean`` and ``{prefix}_var`` (sample) of ``x`` over a trailing frame.
+
+    The frame is the ``n`` rows ending ``lag_end`` rows before the current one, NULL values
+    skipped.  Running totals of count, sum and sum of squares make each row O(1): the frame's
+    totals are the difference of two running totals, instead of re-aggregating ``n`` rows per row.
+    """
+    w = series_window(ticker, date)
+    run = cumulative(w)
+    v = F.col(x)
+    out = df.withColumns({
+        "__c": F.count(v).over(run),
+        "__s1": F.coalesce(F.sum(v).over(run), F.lit(0.0)),
+        "__s2": F.coalesce(F.sum(v * v).over(run), F.lit(0.0)),
+    })
+
+    def frame(c):
+        end = F.lag(c, lag_end).over(w) if lag_end else F.col(c)
+        start = F.coalesce(F.lag(c, lag_end + n).over(w), F.lit(0))
+        return end - start
+
+    out = out.withColumns({f"{prefix}_n": frame("__c"), "__f1": frame("__s1"), "__f2": frame("__s2")})
+    cnt = F.col(f"{prefix}_n")
+    mean = F.col("__f1") / cnt
+    var = F.when(cnt >= 2, (F.col("__f2") - F.col("__f1") * F.col("__f1") / cnt) / (cnt - 1))
+    out = out.withColumns({f"{prefix}_mean": F.when(cnt > 0, mean),
+                           f"{prefix}_var": F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0))})
+    return out.drop("__c", "__s1", "__s2", "__f1", "__f2")
+
+
+def with_trailing_extremes(df: DataFrame, specs, n: int, ticker: str = "ticker", date: str = "date") -> DataFrame:
+    """Add trailing ``n``-row maxima or minima, one output column per ``(x, largest, out)`` spec.
+
+    Rows are cut into aligned blocks of ``n``; a trailing frame of ``n`` rows spans at most two
+    blocks, so its extreme is the extreme of the suffix of the first block from the frame start
+    and the prefix of the second block up to the current row.  Both are running extremes, which
+    makes each row O(1) instead of ``n``; all specs share the same two block windows.  NULL
+    values are skipped; the caller checks presence.
+    """
+    w = series_window(ticker, date)
+    out_df = df.withColumn("__blk", F.floor((F.row_number().over(w) - 1) / F.lit(n)))
+    fwd = cumulative(Window.partitionBy(ticker, "__blk").orderBy(date))
+    back = cumulative(Window.partitionBy(ticker, "__blk").orderBy(F.col(date).desc()))
+    pre, suf = {}, {}
+    for i, (x, largest, _) in enumerate(specs):
+        agg = F.max if largest else F.min
+        pre[f"__pre{i}"] = agg(x).over(fwd)
+        suf[f"__suf{i}"] = agg(x).over(back)
+    out_df = out_df.withColumns(pre).withColumns(suf)
+    results = {}
+    for i, (_, largest, out) in enumerate(specs):
+        best = F.greatest if largest else F.least
+        start_suffix = F.lag(f"__suf{i}", n - 1).over(w)
+        results[out] = F.when(start_suffix.isNull(), F.col(f"__pre{i}")).otherwise(best(start_suffix, F.col(f"__pre{i}")))
+    return out_df.withColumns(results).drop("__blk", *pre, *suf)

@@ -3,7 +3,9 @@
 Every operator takes a bars DataFrame keyed by ``(ticker, date)`` and returns it with columns
 appended.  Series windows are ``partitionBy("ticker").orderBy("date")`` and frames count rows,
 not calendar days.  A rolling value is NULL until its frame holds the full number of present
-values.  All operators of :func:`feature_table` share one exchange on ``ticker`` and one sort.
+values.  All operators of :func:`feature_table` share one exchange on ``ticker``.  Frames of up
+to 20 rows are plain sliding frames; the 252-row frames use running totals and block extremes so
+that every row costs O(1) rather than 252 steps.
 
 A ticker's series is bounded by the trading calendar (about 252 rows a year) however many
 lines were landed for it, so one series per task is a bounded unit of work.
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.calendar import MONTH_FLAGS, WEEKDAY_FLAGS, weekday_monday0
-from marketframe.functions.columns import above, below, rolling, safe_div, series_window, whole_series
+from marketframe.functions.columns import (above, below, cumulative, rolling, safe_div, series_window, whole_series,
+                                           with_trailing_extremes)
 
 INF = float("inf")
 
@@ -101,9 +104,13 @@ def atr(df: DataFrame, window: int = 14) -> DataFrame:
 def annual_range(df: DataFrame, window: int = 252, threshold: float = 5.0) -> DataFrame:
     """Trailing ``window``-row high and low and the close's distance from each, in percent."""
     w = series_window()
-    hi = rolling(F.max, "high", w, window)
-    lo = rolling(F.min, "low", w, window)
-    out = df.withColumns({"52_week_high": hi, "52_week_low": lo})
+    run = cumulative(w)
+    out = with_trailing_extremes(df, [("high", True, "__hi"), ("low", False, "__lo")], window)
+    out = out.withColumns({"__nh": F.count("high").over(run), "__nl": F.count("low").over(run)})
+    present = [F.col(c) - F.coalesce(F.lag(c, window).over(w), F.lit(0)) for c in ("__nh", "__nl")]
+    full = (present[0] == window) & (present[1] == window)
+    out = out.withColumns({"52_week_high": F.when(full, F.col("__hi")), "52_week_low": F.when(full, F.col("__lo"))})
+    out = out.drop("__hi", "__lo", "__nh", "__nl")
     out = out.withColumns({
         "52_week_high_proximity": safe_div(F.col("52_week_high") - F.col("close"), F.col("52_week_high")) * 100.0,
         "52_week_low_proximity": safe_div(F.col("close") - F.col("52_week_low"), F.col("52_week_low")) * 100.0,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions import draws
-from marketframe.functions.columns import is_finite, series_window
+from marketframe.functions.columns import is_finite, series_window, with_trailing_moments
 from marketframe.schema import RISK_COLUMNS, RISK_PERCENTILES
 
 
@@ -39,17 +39,15 @@ def rolling_drift_volatility(df: DataFrame, window: int = 252, min_rows: int = 2
     Needs ``log_return``.
     """
     w = series_window()
-    frame = w.rowsBetween(1 - window, -1)
-    n = F.count("log_return").over(frame)
-    mean = F.avg("log_return").over(frame)
-    var = F.var_samp("log_return").over(frame)
+    out = with_trailing_moments(df, "log_return", window - 1, "__r", lag_end=1)
     earlier = F.row_number().over(w) - 1
-    ok = (earlier >= max(window, min_rows)) & (n >= 2) & (var > 0)
-    out = df.withColumns({"__n_ok": ok, "__mean": mean, "__var": var})
+    ok = (earlier >= max(window, min_rows)) & (F.col("__r_n") >= 2) & (F.col("__r_var") > 0)
+    out = out.withColumns({"__n_ok": ok, "__mean": F.col("__r_mean"), "__var": F.col("__r_var")})
     out = out.withColumns({
         "drift": F.when(F.col("__n_ok"), F.col("__mean") - F.col("__var") / 2.0),
         "volatility": F.when(F.col("__n_ok"), F.sqrt(F.col("__var"))),
     })
+    out = out.drop("__r_n", "__r_mean", "__r_var")
     return out.drop("__n_ok", "__mean", "__var")
 
 
