@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import regimes
+from marketframe.operators import density, regimes
 from marketframe.queries import tables
 from marketframe.queries.sql_blocks import FEATURES_SQL
 from marketframe.schema import REGIME_INPUTS
@@ -57,6 +57,21 @@ def kmeans_regimes(spark: SparkSession, data_dir: str, k: int = 4, n_init: int =
     return regimes.label_rows(feats, stats, cents)
 
 
+def dbscan_regimes(spark: SparkSession, data_dir: str, eps: float = 0.5, min_pts: int = 5) -> DataFrame:
+    """Density regimes: exact DBSCAN over the standardised inputs of all tickers together.
+
+    Every feature row is returned; rows with a missing or infinite input are noise (-1) and
+    never core.  Clusters are numbered from 0 in the order of their first point.
+    """
+    feats, stats, z = _standardized(spark, data_dir)
+    found = density.dbscan(spark, z, Z_COLUMNS, ["ticker", "date"], eps=eps, min_pts=min_pts)
+    labelled = (feats.select("ticker", "date").join(found, ["ticker", "date"], "left")
+                .select("ticker", "date",
+                        F.coalesce("cluster", F.lit(density.NOISE)).alias("cluster"),
+                        F.coalesce("is_core", F.lit(False)).alias("is_core")))
+    return density.number_clusters(labelled).select("ticker", "date", "cluster", "is_core")
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two principal-component scores per complete row, with explained-variance ratios."""
     return regimes.pca(_standardized(spark, data_dir)[2], Z_COLUMNS)
