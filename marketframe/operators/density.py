@@ -46,10 +46,50 @@ def _cell_cols(d: int) -> list[str]:
     return [f"__c{i}" for i in range(d)]
 
 
-def _halo_rows(points: DataFrame, cols: list[str], eps: float, extra: list[str]) -> DataFrame:
+FILTER_BITS = 1 << 26
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
+                 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x94D049BB133111EB, 0xBF58476D1CE4E5B9],
+                dtype=np.uint64)
+
+
+def _cell_slot(cell: np.ndarray) -> np.ndarray:
+    """Bit position of each cell (rows of integer coordinates) in the occupied-cell filter."""
+    with np.errstate(over="ignore"):
+        h = np.zeros(len(cell), dtype=np.uint64)
+        for i in range(cell.shape[1]):
+            h = (h ^ cell[:, i].astype(np.int64).view(np.uint64)) * _MIX[i % len(_MIX)]
+            h ^= h >> np.uint64(31)
+    return (h % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def occupied_filter(spark: SparkSession, points: DataFrame, cols: list[str], eps: float):
+    """A fixed-size bitmap (``FILTER_BITS`` bits, 8 MiB) with a bit set for every occupied cell.
+
+    The bitmap is built by a grouped bitwise OR, so at most ``FILTER_BITS / 64`` words reach
+    the driver, and it is broadcast whatever the data size.  An empty cell may share a bit with
+    an occupied one; that only lets an unneeded halo copy through, so results stay exact.
+    """
+    def slots(batches):
+        for pdf in batches:
+            cell = np.floor(pdf[cols].to_numpy(dtype=np.float64) / eps).astype(np.int64)
+            slot = _cell_slot(cell)
+            bit = np.left_shift(np.uint64(1), (slot & 63).astype(np.uint64)).view(np.int64)
+            yield pd.DataFrame({"word": slot >> 6, "bit": bit})
+
+    words = (points.select(*cols).mapInPandas(slots, "word long, bit long")
+             .groupBy("word").agg(F.bit_or("bit").alias("bits"))
+             .collect())
+    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    for r in words:
+        bitmap[r["word"]] = r["bits"]
+    return spark.sparkContext.broadcast(bitmap.view(np.uint64))
+
+
+def _halo_rows(points: DataFrame, cols: list[str], eps: float, extra: list[str], occupied=None) -> DataFrame:
     """Each point at home in its own cell, plus one halo copy per greater cell within ``eps``.
 
-    ``home`` is 1 for the point's own cell and 0 for a halo copy.
+    ``home`` is 1 for the point's own cell and 0 for a halo copy.  With an ``occupied`` filter,
+    copies go only to cells that may hold a point.
     """
     d = len(cols)
     cells = _cell_cols(d)
@@ -77,6 +117,11 @@ def _halo_rows(points: DataFrame, cols: list[str], eps: float, extra: list[str])
             for start in range(0, len(pdf), 2048):
                 gap = up[start:start + 2048] @ plus + down[start:start + 2048] @ minus
                 rows, offs = np.nonzero(gap <= eps2)
+                if occupied is not None and len(rows):
+                    slot = _cell_slot(cell[start + rows].astype(np.int64) + offsets[offs])
+                    bits = occupied.value[slot >> 6] >> (slot & 63).astype(np.uint64)
+                    hit = (bits & np.uint64(1)).astype(bool)
+                    rows, offs = rows[hit], offs[hit]
                 rows = np.concatenate([np.arange(min(2048, len(pdf) - start)), rows])
                 base = cell[start:start + 2048].astype(np.int64)
                 dest = base[rows].copy()
@@ -288,13 +333,19 @@ def dbscan(spark: SparkSession, points: DataFrame, cols: list[str], key: list[st
     reps = (points.groupBy(*cols).agg(F.count(F.lit(1)).alias("w"))
             .withColumn("rid", F.monotonically_increasing_id()).checkpoint())
 
-    blocks = _blocks(_halo_rows(reps, cols, eps, []), d, chunk)
-    weights = _neighbour_weights(blocks, cols, eps)
+    occupied = occupied_filter(spark, reps, cols, eps)
+
+    halo = _halo_rows(reps, cols, eps, [], occupied).persist()
+    weights = _neighbour_weights(_blocks(halo, d, chunk), cols, eps)
     flagged = (reps.join(weights, "rid", "left")
                .withColumn("core", (F.col("w") + F.coalesce(F.col("nw"), F.lit(0))) >= F.lit(min_pts))
                .drop("nw").checkpoint())
+    halo.unpersist()
 
-    links = _links(_blocks(_halo_rows(flagged, cols, eps, ["core"]), d, chunk), cols, eps).checkpoint()
+    halo = _halo_rows(flagged, cols, eps, ["core"], occupied).persist()
+    links = _links(_blocks(halo, d, chunk), cols, eps).checkpoint()
+    halo.unpersist()
+    occupied.unpersist()
     cores = flagged.filter("core").select(F.col("rid").alias("node"))
     comps = connected_components(links.filter(F.col("kind") == 0))
     core_label = (cores.join(comps, "node", "left")
