@@ -204,11 +204,13 @@ def _near_pairs(pdf: pd.DataFrame, keys: list[str], cols: list[str], eps: float)
     i, j = i[keep], j[keep]
     x = pdf[cols].to_numpy(dtype=np.float64)
     dist2 = np.zeros(len(i))
+    # Squared distance one coordinate at a time, dropping pairs as soon as they exceed eps.
     for c in range(x.shape[1]):
         diff = x[i, c] - x[j, c]
         dist2 += diff * diff
-    near = dist2 <= eps * eps
-    return i[near], j[near]
+        near = dist2 <= eps * eps
+        i, j, dist2 = i[near], j[near], dist2[near]
+    return i, j
 
 
 def _neighbour_weights(blocks: DataFrame, cols: list[str], eps: float) -> DataFrame:
