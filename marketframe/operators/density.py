@@ -78,10 +78,9 @@ def occupied_filter(spark: SparkSession, points: DataFrame, cols: list[str], eps
 
     words = (points.select(*cols).mapInPandas(slots, "word long, bit long")
              .groupBy("word").agg(F.bit_or("bit").alias("bits"))
-             .collect())
+             .toArrow())
     bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    for r in words:
-        bitmap[r["word"]] = r["bits"]
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return spark.sparkContext.broadcast(bitmap.view(np.uint64))
 
 
