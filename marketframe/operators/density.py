@@ -47,6 +47,7 @@ def _cell_cols(d: int) -> list[str]:
 
 
 FILTER_BITS = 1 << 26
+BROADCAST_CELLS = 250_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x94D049BB133111EB, 0xBF58476D1CE4E5B9],
                 dtype=np.uint64)
@@ -134,18 +135,22 @@ def _halo_rows(points: DataFrame, cols: list[str], eps: float, extra: list[str],
     return points.select(*passthrough).mapInPandas(emit, schema)
 
 
-def _blocks(halo: DataFrame, d: int, chunk: int) -> DataFrame:
+def _blocks(halo: DataFrame, d: int, chunk: int) -> tuple[DataFrame, DataFrame]:
     """Tag rows with a chunk pair ``(lo, hi)``; each pair of chunks in a cell is one group.
 
     Only cells with more than ``chunk`` rows are cut, so the size table that is joined back
-    holds the crowded cells alone; the optimizer broadcasts it when it is small and falls back
-    to a sort-merge join otherwise.  The repartition on the whole group key spreads the chunk
+    holds the crowded cells alone; up to ``BROADCAST_CELLS`` of them (18 MB) it is broadcast,
+    beyond that it is joined by a shuffle.  The repartition on the whole group key spreads the chunk
     pairs of one crowded cell over many tasks, and the sort makes every group contiguous.
+    Returns the tagged rows and the cached crowded-cell table, to be released after use.
     """
     cells = _cell_cols(d)
     crowded = (halo.groupBy(*cells).agg(F.count(F.lit(1)).alias("__n"))
-               .filter(F.col("__n") > F.lit(chunk)))
-    tagged = halo.join(crowded, cells, "left").withColumn(
+               .filter(F.col("__n") > F.lit(chunk))).persist()
+    # Each crowded cell holds more than ``chunk`` rows, so there are fewer than rows / chunk of
+    # them; counting them decides whether the table is small enough to send to every task.
+    sizes = F.broadcast(crowded) if crowded.count() <= BROADCAST_CELLS else crowded
+    tagged = halo.join(sizes, cells, "left").withColumn(
         "__k", F.coalesce(F.ceil(F.col("__n") / F.lit(chunk)), F.lit(1)).cast("int"))
     tagged = tagged.withColumn("__part", F.pmod(F.xxhash64("rid", "home"), F.col("__k")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("__k") - 1)).alias("__other")
@@ -154,7 +159,7 @@ def _blocks(halo: DataFrame, d: int, chunk: int) -> DataFrame:
               .withColumn("hi", F.greatest("__part", "__other"))
               .drop("__n", "__k", "__other"))
     keys = [*cells, "lo", "hi"]
-    return tagged.repartition(*keys).sortWithinPartitions(*keys)
+    return tagged.repartition(*keys).sortWithinPartitions(*keys), crowded
 
 
 def _whole_groups(batches, keys: list[str]):
@@ -337,15 +342,19 @@ def dbscan(spark: SparkSession, points: DataFrame, cols: list[str], key: list[st
     occupied = occupied_filter(spark, reps, cols, eps)
 
     halo = _halo_rows(reps, cols, eps, [], occupied).persist()
-    weights = _neighbour_weights(_blocks(halo, d, chunk), cols, eps)
+    blocks, crowded = _blocks(halo, d, chunk)
+    weights = _neighbour_weights(blocks, cols, eps)
     flagged = (reps.join(weights, "rid", "left")
                .withColumn("core", (F.col("w") + F.coalesce(F.col("nw"), F.lit(0))) >= F.lit(min_pts))
                .drop("nw").checkpoint())
     halo.unpersist()
+    crowded.unpersist()
 
     halo = _halo_rows(flagged, cols, eps, ["core"], occupied).persist()
-    links = _links(_blocks(halo, d, chunk), cols, eps).checkpoint()
+    blocks, crowded = _blocks(halo, d, chunk)
+    links = _links(blocks, cols, eps).checkpoint()
     halo.unpersist()
+    crowded.unpersist()
     occupied.unpersist()
     cores = flagged.filter("core").select(F.col("rid").alias("node"))
     comps = connected_components(links.filter(F.col("kind") == 0))
