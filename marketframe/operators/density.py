@@ -159,7 +159,8 @@ def _blocks(halo: DataFrame, d: int, chunk: int) -> tuple[DataFrame, DataFrame]:
               .withColumn("hi", F.greatest("__part", "__other"))
               .drop("__n", "__k", "__other"))
     keys = [*cells, "lo", "hi"]
-    return tagged.repartition(*keys).sortWithinPartitions(*keys), crowded
+    ordered = tagged.repartition(*keys).sortWithinPartitions(*keys, F.col("home").desc())
+    return ordered, crowded
 
 
 def _whole_groups(batches, keys: list[str]):
@@ -196,15 +197,16 @@ def _near_pairs(pdf: pd.DataFrame, keys: list[str], cols: list[str], eps: float)
     starts = np.r_[True, (k[1:] != k[:-1]).any(axis=1)]
     group = np.cumsum(starts) - 1
     ends = np.r_[np.nonzero(starts)[0][1:], n]
-    after = ends[group] - np.arange(n) - 1
+    home = pdf["home"].to_numpy() == 1
+    # Home rows come first in each group, so only they need partners: every later row.
+    after = np.where(home, ends[group] - np.arange(n) - 1, 0)
     i = np.repeat(np.arange(n), after)
     offset = np.arange(len(i)) - np.repeat(np.cumsum(after) - after, after)
     j = i + 1 + offset
     part = pdf["__part"].to_numpy()
     same_chunk_group = (pdf["lo"].to_numpy() == pdf["hi"].to_numpy())[i]
-    home = pdf["home"].to_numpy() == 1
     rid = pdf["rid"].to_numpy()
-    keep = (same_chunk_group | (part[i] != part[j])) & (home[i] | home[j]) & (rid[i] != rid[j])
+    keep = (same_chunk_group | (part[i] != part[j])) & (rid[i] != rid[j])
     i, j = i[keep], j[keep]
     x = pdf[cols].to_numpy(dtype=np.float64)
     dist2 = np.zeros(len(i))
@@ -322,6 +324,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         if new_state == state:
             break
         state = new_state
+    else:
+        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     nodes = e.select(F.col("v").alias("node"), F.col("u").alias("root"))
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("root"))
     return nodes.union(roots).groupBy("node").agg(F.min("root").alias("root"))

@@ -115,3 +115,9 @@ def test_dbscan_regimes_on_landed_tables(spark, sf0001):
     assert (rest["cluster"] == -1).all() and (~rest["is_core"]).all()
     ids = sorted(got.loc[got["cluster"] >= 0, "cluster"].unique())
     assert ids == list(range(len(ids)))
+
+
+def test_components_refuse_to_stop_early(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        density.connected_components(edges, max_rounds=0)
