@@ -237,7 +237,7 @@ def _neighbour_weights(blocks: DataFrame, cols: list[str], eps: float) -> DataFr
     return parts.groupBy("rid").agg(F.sum("nw").alias("nw"))
 
 
-def _local_forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def local_forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Component root (smallest index) of each of ``n`` nodes linked by edges ``a``-``b``."""
     root = np.arange(n)
     while True:
@@ -275,7 +275,7 @@ def _links(blocks: DataFrame, cols: list[str], eps: float) -> DataFrame:
             if both.any():
                 ids, inv = np.unique(np.r_[rid[i[both]], rid[j[both]]], return_inverse=True)
                 m = int(both.sum())
-                root = _local_forest(len(ids), inv[:m], inv[m:])
+                root = local_forest(len(ids), inv[:m], inv[m:])
                 spokes = root != np.arange(len(ids))
                 yield pd.DataFrame({"src": ids[spokes], "dst": ids[root[spokes]],
                                     "kind": np.zeros(int(spokes.sum()), np.int32)})
