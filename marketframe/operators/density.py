@@ -291,8 +291,8 @@ def _links(blocks: DataFrame, cols: list[str], eps: float) -> DataFrame:
 
 
 def _edge_state(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.sum("u"), F.sum("v"),
-                    F.sum(F.xxhash64("u", "v") % F.lit(1 << 40))).first()
+    # Hashes are cut to 40 bits so that their sums stay in range whatever the node ids are.
+    row = edges.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(*c) % F.lit(1 << 40)) for c in (["u"], ["v"], ["u", "v"])]).first()
     return tuple(row)
 
 
