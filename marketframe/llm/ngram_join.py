@@ -18,7 +18,7 @@ Components come from the links found; two classes already in one component need
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,31 +71,28 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
-def tile_links(sets: list[np.ndarray], components: np.ndarray, split: int) -> list[tuple[int, int]]:
-    """Links that join different components, between all sets or, with a ``split``, across it.
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle's hash, four to eight bits a shingle."""
+    bits = 64 << max(0, len(shingles).bit_length() - 4)
+    row = np.zeros(bits, bool)
+    row[shingles & np.uint64(bits - 1)] = True
+    return np.packbits(row).tobytes()
 
-    The bitmap of a set has a bit for each shingle's hash.  A bit of one set that the other lacks
-    stands for at least one shingle that they do not share.
+
+def alike(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps folded to the length of the shortest, one a row."""
+    width = min(len(m) for m in maps)
+    return np.stack([np.bitwise_or.reduce(m.reshape(-1, width), axis=0) for m in maps])
+
+
+def may_link(size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the other sets can reach the Jaccard index with one set, by their bitmaps.
+
+    A bit that one set has and the other lacks stands for at least one shingle they do not share.
     """
-    sizes = np.array([len(s) for s in sets])
-    bits = 64 << max(0, int(sizes.max()).bit_length() - 4)
-    maps = np.zeros((len(sets), bits), bool)
-    for row, s in zip(maps, sets):
-        row[s & np.uint64(bits - 1)] = True
-    maps = np.packbits(maps, axis=1).view(np.uint64)
-    components = components.copy()
-    links = []
-    for i in range(split or len(sets)):
-        rest = slice(split or i + 1, None)
-        own = np.bitwise_count(maps[i] & ~maps[rest]).sum(axis=1, dtype=np.int64)
-        other = np.bitwise_count(maps[rest] & ~maps[i]).sum(axis=1, dtype=np.int64)
-        overlap = np.minimum(sizes[i] - own, sizes[rest] - other)
-        may = 100 * overlap >= PERCENT * (sizes[i] + sizes[rest] - overlap)
-        for j in np.flatnonzero(may) + rest.start:
-            if components[i] != components[j] and similar(sets[i], sets[j]):
-                links.append((i, int(j)))
-                components[components == components[j]] = components[i]
-    return links
+    overlap = np.minimum(size - np.bitwise_count(own & ~others).sum(axis=1, dtype=np.int64),
+                         sizes - np.bitwise_count(others & ~own).sum(axis=1, dtype=np.int64))
+    return 100 * overlap >= PERCENT * (size + sizes - overlap)
 
 
 def _text_classes(docs: DataFrame) -> DataFrame:
@@ -157,33 +154,51 @@ def _shared_signatures(docs: DataFrame) -> DataFrame:
             .mapInArrow(shared, "tile long, class long, centre long"))
 
 
-def _sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``class`` and its shingles, read from the text of the row that stands for it."""
+def _read_classes(docs: DataFrame, classes: DataFrame, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """``class``, ``size`` and ``content`` of the shingle sets of ``classes(class, doc_id)``, from their texts."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             sets = list(shingle_sets(batch.column("text")))
             own = np.array([class_key(s) for s in sets], np.int64) == batch.column("class").to_numpy()
-            yield pa.record_batch({"class": batch.column("class"), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())}
-                                  ).filter(pa.array(own))
+            yield pa.record_batch({
+                "class": batch.column("class"), "size": np.array([len(s) for s in sets], np.int64),
+                "content": pa.array([describe(s) for s in sets], pa.binary())}).filter(pa.array(own))
 
-    return docs.join(classes, "doc_id").select("class", "text").mapInArrow(read, "class long, shingles binary")
+    return docs.join(classes, "doc_id").select("class", "text").mapInArrow(read, "class long, size long, content binary")
 
 
-def _decide(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs(src, dst)`` of classes that are similar."""
+def _filter_pairs(pairs: DataFrame, contents: DataFrame, keep: Callable[[int, bytes, int, bytes], bool]) -> DataFrame:
+    """The ``pairs(src, dst)`` of classes whose sizes and contents pass."""
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = [similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64))
-                      for a, b in zip(batch.column("a"), batch.column("b"))]
-            yield batch.select(["src", "dst"]).filter(pa.array(linked, pa.bool_()))
+            rows = zip(*(batch.column(c).to_pylist() for c in ("size_a", "a", "size_b", "b")))
+            yield batch.select(["src", "dst"]).filter(pa.array([keep(*row) for row in rows], pa.bool_()))
+
+    left = contents.select(F.col("class").alias("src"), F.col("size").alias("size_a"), F.col("content").alias("a"))
+    right = contents.select(F.col("class").alias("dst"), F.col("size").alias("size_b"), F.col("content").alias("b"))
+    near = 100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")
+    return (pairs.join(left, "src").join(right, "dst").filter(near)
+            .select("src", "dst", "size_a", "a", "size_b", "b").mapInArrow(decide, "src long, dst long"))
+
 
-    left = sets.select(F.col("class").alias("src"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("class").alias("dst"), F.col("shingles").alias("b"))
-    sizes = F.octet_length("a"), F.octet_length("b")
-    return (pairs.join(left, "src").join(right, "dst").filter(100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes))
-            .select("src", "dst", "a", "b").mapInArrow(decide, "src long, dst long"))
+def _bitmaps_pass(size_a: int, a: bytes, size_b: int, b: bytes) -> bool:
+    maps = alike([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
+    return bool(may_link(size_a, maps[0], np.array([size_b]), maps[1:])[0])
+
+
+def _sets_pass(size_a: int, a: bytes, size_b: int, b: bytes) -> bool:
+    return similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+
+
+def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that are similar; only the sets of classes in them are read."""
+    pairs = pairs.checkpoint()
+    named = pairs.select(F.explode(F.array("src", "dst")).alias("class")).distinct()
+    path = work_dir(docs.sparkSession, "shingles")
+    _read_classes(docs, classes.join(named, "class"), np.ndarray.tobytes).write.option("compression", "uncompressed").parquet(path)
+    return _filter_pairs(pairs, docs.sparkSession.read.parquet(path), _sets_pass).checkpoint()
 
 
 def _open_tiles(shared: DataFrame, roots: DataFrame) -> DataFrame:
@@ -197,30 +212,33 @@ def _open_tiles(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(chosen.select("tile", F.ceil(F.col("members") / CHUNK_CLASSES).alias("chunks")), "tile")
 
 
-def _compare_tiles(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the components of each tile, found chunk by chunk."""
+def _compare_tiles(rows: DataFrame, maps: DataFrame) -> DataFrame:
+    """Pairs of classes in different components of a tile that may link, found chunk by chunk."""
     chunk = F.pmod(F.xxhash64("class"), F.col("chunks"))
     others = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
     placed = (rows.withColumn("chunk", chunk).withColumn("other", F.explode(others))
               .withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other"))
-              .join(sets, "class"))
-    members = F.array_sort(F.collect_list(F.struct((F.col("chunk") == F.col("high")).alias("upper"), "class", "component", "shingles")))
+              .join(maps, "class"))
+    upper = (F.col("low") < F.col("high")) & (F.col("chunk") == F.col("high"))
+    members = F.array_sort(F.collect_list(F.struct(upper.alias("upper"), "class", "component", "size", "content")))
     groups = placed.groupBy("tile", "low", "high").agg(members.alias("members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, tile in zip(batch.column("low"), batch.column("high"), batch.column("members")):
+            for low, high, tile in zip(*(batch.column(c) for c in ("low", "high", "members"))):
                 values = tile.values
-                names = values.field("class").to_numpy()
-                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in values.field("shingles")]
-                upper = values.field("upper").to_numpy(zero_copy_only=False)
-                split = 0 if low == high else int(np.count_nonzero(~upper))
-                if low != high and split in (0, len(names)):
-                    continue
-                links = np.array(tile_links(sets, values.field("component").to_numpy(), split), np.int64).reshape(-1, 2)
-                yield pa.record_batch({"src": names[links[:, 0]], "dst": names[links[:, 1]]})
+                names, component, sizes = (values.field(c).to_numpy() for c in ("class", "component", "size"))
+                maps = alike([np.frombuffer(m.as_buffer(), np.uint64) for m in values.field("content")])
+                split = int(np.count_nonzero(~values.field("upper").to_numpy(zero_copy_only=False)))
+                one_chunk = low == high
+                for i in range(split):
+                    rest = slice(i + 1 if one_chunk else split, None)
+                    near = may_link(sizes[i], maps[i], sizes[rest], maps[rest]) & (component[rest] != component[i])
+                    if near.any():
+                        found = names[rest][near]
+                        yield pa.record_batch({"src": np.minimum(found, names[i]), "dst": np.maximum(found, names[i])})
 
-    return groups.select("low", "high", "members").mapInArrow(compare, "src long, dst long")
+    return groups.select("low", "high", "members").mapInArrow(compare, "src long, dst long").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -236,13 +254,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     described = _text_classes(source).checkpoint()
     classes = described.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     shared = _shared_signatures(source).checkpoint()
-    path = work_dir(spark, "shingles")
-    _sets(source, classes.join(shared.select("class").distinct(), "class")).write.option("compression", "zstd").parquet(path)
-    sets = spark.read.parquet(path)
+    named = classes.join(shared.select("class").distinct(), "class")
+    maps = _read_classes(source, named, bitmap).checkpoint()
     stars = shared.filter(F.col("class") != F.col("centre")).select(
         F.least("class", "centre").alias("src"), F.greatest("class", "centre").alias("dst")).distinct()
-    links = _decide(stars, sets).checkpoint()
-    more = _compare_tiles(_open_tiles(shared, connected_components(links)), sets).checkpoint()
+    links = _links(source, classes, _filter_pairs(stars, maps, _bitmaps_pass))
+    more = _links(source, classes, _compare_tiles(_open_tiles(shared, connected_components(links)), maps))
     roots = connected_components(links.union(more)).select(F.col("node").alias("class"), "root")
     # Components are named by a class; their smallest document names them in the result.
     grouped = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
