@@ -29,6 +29,7 @@ CLEAN_ROWS = 6000
 LONGEST_BYTES = 20_000
 PREFIXES = (4, 5, 6)
 LONGEST_SENTENCE = 64
+TEXTS_AT_ONCE = 500
 TAGGED = 0.5
 REJECTED = 0.7
 STEPS = 80
@@ -139,76 +140,104 @@ def amount(words: Words, chances: np.ndarray, texts: int) -> np.ndarray:
     return np.log(0.01 + np.bincount(words.text, np.where(chances > 0.1, chances, 0), texts))
 
 
-def indicators(words: Words, toxic: np.ndarray) -> np.ndarray:
+def indicators(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Features found in toxic texts more often than chance allows among so many features."""
-    n_kinds = words.features.shape[1]
-    seen = np.unique(np.stack([words.features.ravel(), np.repeat(words.text, n_kinds).astype(np.uint64)], axis=1), axis=0)
-    names, at = np.unique(seen[:, 0], return_inverse=True)
-    count = np.bincount(at).astype(float)
-    share = np.bincount(at, toxic[seen[:, 1].astype(np.int64)]) / np.maximum(count, 1)
-    base = np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
+    parts = []
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        words = read_words(texts.slice(start, TEXTS_AT_ONCE))
+        order = np.lexsort((words.features.ravel(), text := np.repeat(words.text, words.features.shape[1])))
+        name, text = words.features.ravel()[order], text[order]
+        once = np.append(True, (name[1:] != name[:-1]) | (text[1:] != text[:-1]))[:len(name)]
+        parts.append(_count(name[once], np.ones(int(once.sum())), toxic[start + text[once]]))
+    names, count, hits = _count(*(np.concatenate(column) for column in zip(*parts)))
+    share, base = hits / count, np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
     with np.errstate(divide="ignore", invalid="ignore"):
         evidence = count * (np.nan_to_num(share * np.log(share / base)) + np.nan_to_num((1 - share) * np.log((1 - share) / (1 - base))))
     return names[(share > 0.9) & (evidence > np.log(len(names) + 1) + 2)]
 
 
-def train(texts: list[str], toxic: np.ndarray) -> Field:
-    """Fit the field on labelled texts; near copies of an earlier text are left out."""
+def _count(names: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    names, at = np.unique(names, return_inverse=True)
+    return names, np.bincount(at, texts), np.bincount(at, toxic)
+
+
+def _different(texts: pa.Array) -> np.ndarray:
+    """Which texts hold words and are no near copy of an earlier one."""
     seen: set[int] = set()
-    keep = []
-    for i, s in enumerate(shingle_sets(pa.array(texts, pa.string()))):
-        # Four parts of the hash range: near copies agree on the smallest shingle of at least one.
-        marks = {int(part.min()) for k in range(4) if len(part := s[(s & np.uint64(3)) == k])}
-        if marks and not marks & seen:
-            keep.append(i)
-        seen |= marks
-    toxic = toxic[keep].astype(float)
-    words = read_words(pa.array([texts[i] for i in keep], pa.string()))
-    marks = np.sort(indicators(words, toxic)) if len(keep) else np.empty(0, np.uint64)
-    field = Field(marks, np.zeros(len(marks)), -8.0, np.zeros((2, 2)))
+    keep = np.zeros(len(texts), bool)
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        for i, s in enumerate(shingle_sets(texts.slice(start, TEXTS_AT_ONCE)), start):
+            # Four parts of the hash range: near copies agree on the smallest shingle of at least one.
+            marks = {int(part[0]) for k in range(4) if len(part := s[(s & np.uint64(3)) == k])}
+            keep[i] = bool(marks) and not marks & seen
+            seen |= marks
+    return keep
+
+
+def train(texts: pa.Array, toxic: np.ndarray) -> Field:
+    """Fit the field on labelled texts; near copies of an earlier text are left out."""
+    keep = _different(texts)
+    texts, toxic = texts.filter(pa.array(keep)), toxic[keep].astype(float)
+    marks = indicators(texts, toxic) if len(texts) else np.empty(0, np.uint64)
+    field = Field(marks, np.zeros(len(marks)), -8.0, np.zeros((2, 2)), 0.0, -4.0)
     if not len(marks):
-        return Field(marks, field.weights, field.bias, field.moves, 0.0, -4.0)
-    word, which = field.places(words.features)
-    tags = np.zeros(len(words.text), bool)
-    tags[word] = True
-    tags &= toxic[words.text] > 0
-    # All sentences with a marked word, and three times as many of the others.
-    sentence = np.repeat(np.arange(len(words.first)), words.lengths)
-    marked = np.unique(sentence[word])
-    others = np.setdiff1d(np.arange(len(words.first)), marked)
-    others = np.random.default_rng(0).permutation(others)[:3 * len(marked) + 1000]
-    chosen = np.sort(np.append(marked, others))
-    used = np.isin(sentence, chosen)
-    new_place = np.cumsum(used) - 1
-    inside = used[word]
-    word, which, tags = new_place[word[inside]], which[inside], tags[used]
-    lengths = words.lengths[chosen]
+        return field
+    # All sentences with a marked word, and about three times as many of the others.
+    random, offset = np.random.default_rng(0), 0
+    word, which, tags, lengths = [], [], [], []
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        words = read_words(texts.slice(start, TEXTS_AT_ONCE))
+        at, mark = field.places(words.features)
+        sentence = np.repeat(np.arange(len(words.first)), words.lengths)
+        chosen = np.zeros(len(words.first), bool)
+        chosen[sentence[at]] = True
+        chosen |= random.random(len(chosen)) < (3 * np.count_nonzero(chosen) + 50) / len(chosen)
+        used = chosen[sentence]
+        tag = np.zeros(len(used), bool)
+        tag[at] = toxic[start + words.text[at]] > 0
+        word.append((np.cumsum(used) - 1)[at] + offset)
+        which.append(mark)
+        tags.append(tag[used])
+        lengths.append(words.lengths[chosen])
+        offset += len(tags[-1])
+    field.bias, field.weights, field.moves = _ascend(*map(np.concatenate, (word, which, tags, lengths)), len(marks))
+    amounts = []
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        words = read_words(part := texts.slice(start, TEXTS_AT_ONCE))
+        amounts.append(amount(words, field.tag(words), len(part)))
+    field.slope, field.offset = _curve(np.concatenate(amounts), toxic)
+    return field
+
+
+def _ascend(word: np.ndarray, which: np.ndarray, tags: np.ndarray, lengths: np.ndarray,
+            marks: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """Bias, feature weights and moves that make the tags likely; ``word`` has the feature ``which``."""
     first = np.cumsum(lengths) - lengths
     follows = np.ones(len(tags), bool)
     follows[first] = False
     after = np.flatnonzero(follows)
-    moved = np.bincount(tags[after - 1] * 2 + tags[after], minlength=4).reshape(2, 2)
-    # Ascend the likelihood with a step size for each weight; all terms are sums over words.
-    weights, speed = np.zeros(len(marks) + 5), np.full(len(marks) + 5, 1e-6)
-    weights[0] = field.bias
-    for _ in range(STEPS):
+    moved = np.bincount(tags[after - 1] * 2 + tags[after], minlength=4)
+    weights, speed = np.zeros(marks + 5), np.full(marks + 5, 1e-6)
+    weights[0] = -8.0
+    for _ in range(STEPS):  # each weight has its own step size
         scores = weights[0] + np.bincount(word, weights[5:][which], len(tags))
         chances, expected = marginals(scores, first, lengths, weights[1:5].reshape(2, 2), pairs=True)
         missing = tags - chances
-        slope = np.concatenate([[missing.sum()], (moved - expected).ravel(),
-                                np.bincount(which, missing[word], len(marks))]) - 0.1 * weights
+        slope = np.concatenate([[missing.sum()], moved - expected.ravel(), np.bincount(which, missing[word], marks)])
+        slope -= 0.1 * weights
         speed += slope ** 2
         weights += slope / np.sqrt(speed)
-    field = Field(marks, weights[5:], float(weights[0]), weights[1:5].reshape(2, 2))
-    x = amount(words, field.tag(words), len(toxic))
-    a = np.array([1.0, 0.0])
-    design = np.stack([x, np.ones(len(x))], axis=1)
-    for _ in range(25):  # Newton steps of a slightly damped logistic fit
-        p = 1 / (1 + np.exp(-np.clip(design @ a, -30, 30)))
+    return float(weights[0]), weights[5:], weights[1:5].reshape(2, 2)
+
+
+def _curve(amounts: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a slightly damped logistic fit, by Newton steps."""
+    design, curve = np.stack([amounts, np.ones(len(amounts))], axis=1), np.array([1.0, 0.0])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(design @ curve, -30, 30)))
         hessian = (design * (p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(2)
-        a = a + np.linalg.solve(hessian, design.T @ (toxic - p) - 0.05 * a)
-    field.slope, field.offset = float(a[0]), float(a[1])
-    return field
+        curve = curve + np.linalg.solve(hessian, design.T @ (toxic - p) - 0.05 * curve)
+    return float(curve[0]), float(curve[1])
 
 
 def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> Field:
@@ -228,9 +257,9 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> Fi
         sample = part if sample is None else sample.union(part)
     # At most TOXIC_ROWS + CLEAN_ROWS short rows, so both the broadcast and the texts are bounded.
     found = (docs.filter(short).join(F.broadcast(sample.select("doc_id", "toxic", "mark")), "doc_id")
-             .select("mark", "text", "toxic").dropDuplicates(["mark"]).collect())
-    found.sort(key=lambda row: row["mark"])
-    return train([row["text"] for row in found], np.array([row["toxic"] for row in found], float))
+             .select("mark", "text", "toxic").dropDuplicates(["mark"]).toArrow().sort_by("mark"))
+    texts = pa.concat_arrays(found["text"].chunks) if found.num_rows else pa.array([], pa.string())
+    return train(texts, found["toxic"].to_numpy())
 
 
 def score_documents(docs: DataFrame, field: Field) -> DataFrame:
