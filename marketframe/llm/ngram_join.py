@@ -33,6 +33,7 @@ from marketframe.session import checkpoint_root, work_dir
 PERCENT = 80
 CHUNK_CLASSES = 256
 CLASSES_KEPT = 1_000_000
+MARKS = 1 << 20
 # Four orders of the classes, so that a large group is compared with several of its members.
 ORDERS = np.array([0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85], np.int64)
 
@@ -96,15 +97,16 @@ def may_link(size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray)
 
 
 def _text_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, number of shingles and class of every row."""
+    """``doc_id``, number of shingles, class and bitmap of every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             sets = list(shingle_sets(batch.column("text")))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_shingles": np.array([len(s) for s in sets], np.int64),
-                                   "class": np.array([class_key(s) for s in sets], np.int64)})
+                                   "class": np.array([class_key(s) for s in sets], np.int64),
+                                   "bits": pa.array([bitmap(s) for s in sets], pa.binary())})
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, bits binary")
 
 
 def _shared_signatures(docs: DataFrame) -> DataFrame:
@@ -154,18 +156,28 @@ def _shared_signatures(docs: DataFrame) -> DataFrame:
             .mapInArrow(shared, "tile long, class long, centre long"))
 
 
-def _read_classes(docs: DataFrame, classes: DataFrame, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
-    """``class``, ``size`` and ``content`` of the shingle sets of ``classes(class, doc_id)``, from their texts."""
+def _read_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class``, ``size`` and ``content`` of the shingle sets of ``classes(class, doc_id)``, from their texts.
+
+    Texts are not shuffled: a table of ``MARKS`` bits, set for the ids asked for, leaves out most
+    other rows where they are read, and an exact join drops the rest.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).cast("int").alias("mark")
+    wanted = np.zeros(MARKS, bool)
+    wanted[classes.select(mark).distinct().toArrow()["mark"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = np.unpackbits(shared.value).view(bool)
         for batch in text_chunks(batches):
+            batch = batch.filter(pa.array(asked[batch.column("mark")]))
             sets = list(shingle_sets(batch.column("text")))
-            own = np.array([class_key(s) for s in sets], np.int64) == batch.column("class").to_numpy()
             yield pa.record_batch({
-                "class": batch.column("class"), "size": np.array([len(s) for s in sets], np.int64),
-                "content": pa.array([describe(s) for s in sets], pa.binary())}).filter(pa.array(own))
+                "doc_id": batch.column("doc_id"), "class": np.array([class_key(s) for s in sets], np.int64),
+                "size": np.array([len(s) for s in sets], np.int64), "content": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    return docs.join(classes, "doc_id").select("class", "text").mapInArrow(read, "class long, size long, content binary")
+    found = docs.select("doc_id", "text", mark).mapInArrow(read, "doc_id long, class long, size long, content binary")
+    return found.join(classes, ["doc_id", "class"], "left_semi").select("class", "size", "content")
 
 
 def _filter_pairs(pairs: DataFrame, contents: DataFrame, keep: Callable[[int, bytes, int, bytes], bool]) -> DataFrame:
@@ -197,7 +209,7 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = pairs.checkpoint()
     named = pairs.select(F.explode(F.array("src", "dst")).alias("class")).distinct()
     path = work_dir(docs.sparkSession, "shingles")
-    _read_classes(docs, classes.join(named, "class"), np.ndarray.tobytes).write.option("compression", "uncompressed").parquet(path)
+    _read_sets(docs, classes.join(named, "class")).write.option("compression", "uncompressed").parquet(path)
     return _filter_pairs(pairs, docs.sparkSession.read.parquet(path), _sets_pass).checkpoint()
 
 
@@ -254,8 +266,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     described = _text_classes(source).checkpoint()
     classes = described.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     shared = _shared_signatures(source).checkpoint()
-    named = classes.join(shared.select("class").distinct(), "class")
-    maps = _read_classes(source, named, bitmap).checkpoint()
+    maps = (described.filter("n_shingles > 0").select("class", F.col("n_shingles").alias("size"), F.col("bits").alias("content"))
+            .join(shared.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"]).checkpoint())
     stars = shared.filter(F.col("class") != F.col("centre")).select(
         F.least("class", "centre").alias("src"), F.greatest("class", "centre").alias("dst")).distinct()
     links = _links(source, classes, _filter_pairs(stars, maps, _bitmaps_pass))
