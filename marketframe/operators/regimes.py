@@ -60,31 +60,37 @@ def standardize(features: DataFrame, stats: dict[str, tuple[float, float]], keep
 
 
 def nearest_centroid(centroids, cols) -> Column:
-    """Index of the nearest centroid in Euclidean distance; ties go to the smaller index."""
+    """Id of the nearest centroid in Euclidean distance; ties go to the smaller id.
+
+    A centroid's id is its place in the list, where an absent cluster is ``None``.
+    """
+    ids = [i for i, cen in enumerate(centroids) if cen is not None]
     dists = []
-    for cen in centroids:
+    for cen in (centroids[i] for i in ids):
         d = F.lit(0.0)
         for c, v in zip(cols, cen):
             d = d + (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
         dists.append(d)
     best = F.least(*dists) if len(dists) > 1 else dists[0]
-    out = F.lit(len(dists) - 1)
+    out = F.lit(ids[-1])
     for i in range(len(dists) - 2, -1, -1):
-        out = F.when(dists[i] == best, F.lit(i)).otherwise(out)
+        out = F.when(dists[i] == best, F.lit(ids[i])).otherwise(out)
     return out.cast("int")
 
 
-def centroids_of(df: DataFrame, cols, k: int, label: str = "cluster") -> list[list[float]]:
-    """Per-cluster means, in cluster order (small job; k rows)."""
+def centroids_of(df: DataFrame, cols, k: int, label: str = "cluster") -> list[list[float] | None]:
+    """Per-cluster means by cluster id, ``None`` for an absent cluster (small job; k rows)."""
     rows = df.filter(F.col(label) >= 0).groupBy(label).agg(*[F.avg(c).alias(c) for c in cols]).collect()
     by_id = {r[label]: [r[c] for c in cols] for r in rows}
-    return [by_id[i] for i in range(k) if i in by_id]
+    return [by_id.get(i) for i in range(k)]
 
 
 def inertia_of(df: DataFrame, centroids, cols, label: str = "cluster") -> float:
     """Sum of squared distances of rows to their cluster's centroid."""
     expr = F.lit(0.0)
     for i, cen in enumerate(centroids):
+        if cen is None:
+            continue
         d = F.lit(0.0)
         for c, v in zip(cols, cen):
             d = d + (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
@@ -93,7 +99,7 @@ def inertia_of(df: DataFrame, centroids, cols, label: str = "cluster") -> float:
 
 
 def fit_kmeans(standardized: DataFrame, cols, k: int = 4, n_init: int = 10, seed: int = 42,
-               max_iter: int = 300, tol: float = 1e-4, refine_iter: int = 100,
+               max_iter: int = 300, tol: float = 1e-4,
                parallel_starts: int = 4) -> tuple[list[list[float]], float]:
     """Best-of-``n_init`` k-means on the standardised columns; returns centroids and inertia.
 
@@ -114,10 +120,9 @@ def fit_kmeans(standardized: DataFrame, cols, k: int = 4, n_init: int = 10, seed
     cents = min(fits, key=lambda f: f[0])[1]
     data = standardized.select(*cols).persist()
     labels = data.withColumn("cluster", nearest_centroid(cents, cols))
-    for _ in range(refine_iter):
-        new = centroids_of(labels, cols, k)
-        if len(new) < len(cents):
-            break
+    while True:  # every step lowers the inertia, so the steps end
+        # A cluster that has lost all its rows keeps its centroid and can win rows again.
+        new = [mean or old for mean, old in zip(centroids_of(labels, cols, k), cents)]
         relabel = labels.withColumn("__new", nearest_centroid(new, cols))
         changed = relabel.filter(F.col("__new") != F.col("cluster")).limit(1).count()
         cents = new

@@ -259,16 +259,16 @@ def tree_importance(nodes: DataFrame, inputs, keys=("ticker",), top_n: int = 20,
                        top.alias("top5_sum"))
 
 
-def decision_rules(nodes: DataFrame, keys=("ticker",), max_depth: int = MAX_DEPTH, decimals: int = 3) -> DataFrame:
+def decision_rules(nodes: DataFrame, keys=("ticker",), decimals: int = 3) -> DataFrame:
     """One readable rule per leaf: path conditions, direction, confidence, support and rank.
 
     Conditions run root first as ``feature <= t`` or ``feature > t`` with ``t`` to ``decimals``
     places.  Direction is UP when the leaf's up share exceeds 0.5, confidence is the larger class
     share and support the leaf's row count.  ``leaf`` numbers leaves left to right from 0; rank
-    1 is the largest support, ties by leaf order.  Leaves deeper than ``max_depth`` are skipped.
+    1 is the largest support, ties by leaf order.
     """
     keys = list(keys)
-    leaves = nodes.filter(F.col("feature").isNull() & (F.col("depth") <= max_depth))
+    leaves = nodes.filter(F.col("feature").isNull())
     total = F.col("weight_up") + F.col("weight_down")
     q = F.when(total > 0, F.col("weight_up") / total)
     leaves = leaves.select(*keys, F.col("node_id").alias("leaf_id"), "depth", q.alias("q"), "n_rows")
@@ -288,7 +288,9 @@ def decision_rules(nodes: DataFrame, keys=("ticker",), max_depth: int = MAX_DEPT
              .select(*keys, "leaf_id", F.transform("p", lambda s: s["c"]).alias("conditions")))
     out = leaves.join(paths, [*keys, "leaf_id"], "left").withColumn(
         "conditions", F.coalesce(F.col("conditions"), F.array().cast("array<string>")))
-    order_key = F.expr(f"shiftleft(leaf_id, {int(max_depth)} - depth)")
+    # Shifted to the depth of the tree's deepest leaf, node ids rise from left to right.
+    out = out.withColumn("deepest", F.max("depth").over(Window.partitionBy(*keys)))
+    order_key = F.expr("shiftleft(cast(leaf_id as bigint), cast(deepest - depth as int))")
     by_order = Window.partitionBy(*keys).orderBy(order_key)
     out = out.withColumn("leaf", (F.row_number().over(by_order) - 1).cast("int"))
     by_support = Window.partitionBy(*keys).orderBy(F.col("n_rows").desc(), F.col("leaf"))

@@ -72,7 +72,7 @@ def train_by_ticker(features: DataFrame, inputs=tuple(MODEL_INPUTS), test_size:
     test = trees.route(rows.filter(F.col("split") == "test"), maps, max_depth=tree_settings.get("max_depth", trees.MAX_DEPTH))
     test_acc = _accuracy(test, ["ticker"], "test_accuracy")
     shape = trees.tree_shape(nodes)
-    tickers = rows.select("ticker").distinct()
+    tickers = features.select("ticker").distinct()  # those without any labelled row are skipped, not lost
     report = (tickers.join(shape, "ticker", "left").join(train_acc, "ticker", "left").join(test_acc, "ticker", "left")
               .join(ok.withColumn("__ok", F.lit(True)), "ticker", "left"))
     report = report.select(
@@ -152,8 +152,14 @@ def train_pooled_tree(features: DataFrame, inputs=tuple(MODEL_INPUTS), test_size
     Returns the fitted pipeline and a one-row report of its shape and accuracies.  MLlib bins
     continuous inputs (``maxBins``), so thresholds differ from an exact search.
     """
-    rows = training_rows(features, inputs, test_size).withColumn("pool", F.lit(0))
-    train = class_weights(rows.filter(F.col("split") == "train"), keys=("pool",))
+    rows = training_rows(features, inputs, test_size)
+    train = rows.filter(F.col("split") == "train")
+    # Two counts weigh the classes; a window over the whole pool would put all rows in one task.
+    counts = {r["target"]: r["count"] for r in train.groupBy("target").count().collect()}
+    weight = F.lit(None).cast("double")
+    for target, n in counts.items():
+        weight = F.when(F.col("target") == target, F.lit(sum(counts.values()) / (len(counts) * n))).otherwise(weight)
+    train = train.withColumn("weight", weight)
     vec = F.col("features")
     train = train.withColumn("vec", array_to_vector(vec))
     test = rows.filter(F.col("split") == "test").withColumn("vec", array_to_vector(vec))

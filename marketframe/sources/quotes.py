@@ -32,17 +32,20 @@ _VOLUME_BODY = T.StructType([T.StructField("volume", T.DoubleType())])
 def parsed_responses(quotes: DataFrame) -> DataFrame:
     """Every response with its parsed bar fields and reject ``reason`` (NULL when accepted)."""
     require_columns(quotes, QUOTE_COLUMNS, "quote payloads")
-    opts = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+    opts = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
     text = F.from_json(F.col("payload"), _TEXT_BODY, opts)
     typed = F.from_json(F.col("payload"), _PRICE_BODY, opts)
-    volume = F.from_json(F.col("payload"), _VOLUME_BODY, {"mode": "PERMISSIVE"})
+    volume = F.from_json(F.col("payload"), _VOLUME_BODY, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    # Parsing stops after the closing brace; within brackets, text behind it is an error.
+    bodies = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).cast("array<variant>")
     out = quotes.select(
-        "resp_id", F.upper(F.trim(F.col("ticker"))).alias("ticker"), F.col("bar_date").alias("date"),
-        "received_at", text.alias("t"), typed.alias("v"), volume["volume"].alias("volume"))
-    malformed = F.col("t").isNull() | F.col("t._corrupt").isNotNull()
+        "resp_id", F.upper(F.regexp_replace("ticker", r"^\s+|\s+$", "")).alias("ticker"), F.col("bar_date").alias("date"),
+        "received_at", text.alias("t"), typed.alias("v"), volume["volume"].alias("volume"),
+        (F.coalesce(F.size(bodies), F.lit(0)) != 1).alias("not_json"))
+    malformed = F.col("t").isNull() | F.col("t._corrupt").isNotNull() | F.col("not_json")
     prices_ok = F.col("v._corrupt").isNull()
     for f in PRICE_FIELDS:
-        prices_ok = prices_ok & F.col(f"v.{f}").isNotNull()
+        prices_ok = prices_ok & F.col(f"v.{f}").isNotNull() & ~F.isnan(F.col(f"v.{f}"))
     stale = F.col("t.from").isNotNull() & (F.col("t.from") != F.date_format("date", "yyyy-MM-dd"))
     reason = (F.when(malformed, F.lit(REJECT_MALFORMED))
               .when(F.coalesce(F.col("t.status"), F.lit("")) != "OK", F.lit(REJECT_STATUS))

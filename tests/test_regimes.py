@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from marketframe.operators.regimes import centroids_of, nearest_centroid
 from marketframe.queries import regimes as rq
 
 Z = rq.Z_COLUMNS
@@ -66,3 +67,9 @@ def test_pca_matches_numpy(spark, sf001, standardized):
     got = np.array(z.join(out, ["ticker", "date"]).select(*Z, "pc1", "pc2").collect(), dtype=float)
     proj = got[:, :8] @ vecs[:, :2]
     assert np.allclose(got[:, 8:], proj, atol=1e-9)
+
+
+def test_an_absent_cluster_keeps_the_other_ids(spark):
+    points = spark.createDataFrame([(0.0, 0), (5.0, 2), (9.0, 3)], "x double, cluster int")
+    found = points.withColumn("near", nearest_centroid(centroids_of(points, ["x"], 4), ["x"]))
+    assert found.filter("near != cluster").count() == 0
