@@ -380,3 +380,13 @@ def number_clusters(labelled: DataFrame, col: str = "cluster") -> DataFrame:
         ids.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])), f"{col} long, __n long")
     return (labelled.join(numbered, col, "left")
             .withColumn(col, F.coalesce(F.col("__n"), F.lit(NOISE)).cast("int")).drop("__n"))
+
+
+def cluster_sizes(labelled: DataFrame) -> DataFrame:
+    """Core and border rows of each cluster, named by its first core by ticker, then date."""
+    first = F.min(F.when(F.col("is_core"), F.struct("ticker", "date")))
+    return (labelled.filter(F.col("cluster") != NOISE).groupBy("cluster")
+            .agg(first.alias("first"), F.count_if("is_core").alias("core_rows"),
+                 F.count_if(~F.col("is_core")).alias("border_rows"))
+            .select(F.col("first.ticker").alias("first_ticker"), F.col("first.date").alias("first_date"),
+                    "core_rows", "border_rows"))

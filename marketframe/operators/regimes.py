@@ -146,72 +146,94 @@ def label_rows(features: DataFrame, stats, centroids, keep=("ticker", "date")) -
     return scaled.select(*keep, label.cast("int").alias("cluster"))
 
 
-def silhouette(points: DataFrame, cols, label: str = "cluster", id_col: str = "__id",
-               per_cluster: int = 10000, seed: int = 7) -> DataFrame:
+def _distances(x: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances of the rows of ``x`` to ``points``."""
+    d2 = (x * x).sum(axis=1)[:, None] + (points * points).sum(axis=1)[None, :] - 2.0 * x @ points.T
+    return np.maximum(d2, 0.0)
+
+
+def summary_points(points: DataFrame, cols, label: str, per_cluster: int, seed: int) -> DataFrame:
+    """Every cluster as at most ``per_cluster`` weighted points that together stand for all its rows.
+
+    Anchors are drawn from the cluster's rows, every row joins its nearest anchor, and each group
+    becomes one point: its row count ``n``, mean and mean squared distance from that mean
+    (``spread``).  A cluster with no more rows than anchors is stated exactly, row by row.
+    """
+    d, spark = len(cols), points.sparkSession
+    sizes = {r[label]: r["count"] for r in points.groupBy(label).count().collect()}
+    drawn = points.sampleBy(label, {c: min(1.0, 1.5 * per_cluster / n) for c, n in sizes.items()}, seed)
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(*cols)))
+    drawn = drawn.select(label, *cols).withColumn("__place", place).filter(F.col("__place") <= per_cluster).toPandas()
+    anchors = spark.sparkContext.broadcast({c: g[list(cols)].to_numpy(float) for c, g in drawn.groupby(label)})
+
+    def group(batches):
+        import pandas as pd
+
+        sums = {c: np.zeros((len(a), d + 2)) for c, a in anchors.value.items()}
+        for pdf in batches:
+            for c, g in pdf.groupby(label):
+                x, a = g[list(cols)].to_numpy(float), anchors.value[c]
+                for i in range(0, len(x), 512):
+                    part = x[i:i + 512]
+                    near = _distances(part, a).argmin(axis=1)
+                    off = part - a[near]  # offsets from the anchor keep the sums exact for lone rows
+                    np.add.at(sums[c], near, np.column_stack([np.ones(len(part)), (off * off).sum(axis=1), off]))
+        for c, s in sums.items():
+            used = np.flatnonzero(s[:, 0])
+            yield pd.DataFrame({"c": c, "anchor": used, "sums": list(s[used])})
+
+    parts = points.select(label, *cols).mapInPandas(group, "c int, anchor int, sums array<double>")
+    totals = parts.groupBy("c", "anchor").agg(F.array(*[F.sum(F.get("sums", F.lit(i))) for i in range(d + 2)]).alias("sums"))
+    rows = []
+    for r in totals.collect():
+        n, squares, shift = r["sums"][0], r["sums"][1], np.array(r["sums"][2:]) / r["sums"][0]
+        mean = anchors.value[r["c"]][r["anchor"]] + shift
+        rows.append((r["c"], n, max(squares / n - float(shift @ shift), 0.0), [float(v) for v in mean]))
+    return spark.createDataFrame(rows, "c int, n double, spread double, mean array<double>")
+
+
+def silhouette(points: DataFrame, cols, label: str = "cluster", summary: int = 4000, seed: int = 7) -> DataFrame:
     """Mean silhouette over rows with ``label >= 0``, and the number of such rows.
 
-    Mean distances to each cluster are taken against a sample of at most ``per_cluster`` rows
-    per cluster, broadcast to the tasks (its size is bounded by the cap); a cluster at or under
-    the cap is used whole, so the result is exact when every cluster fits.  Distances are
-    computed per Arrow batch with NumPy.  A row alone in its cluster scores 0.
+    Every row is scored against all rows of every cluster, stated as at most ``summary`` weighted
+    points per cluster (:func:`summary_points`), so the work grows with the rows and not with
+    their square.  The mean distance to a group of rows around ``m`` with spread ``v`` in ``d``
+    columns is taken as ``sqrt(|x - m|^2 + v * (1 - 1/d))``, which is exact for a lone row.  A row
+    alone in its cluster scores 0.
     """
-    spark = points.sparkSession
-    pts = points.filter(F.col(label) >= 0).select(F.col(id_col).alias("__id"), F.col(label).alias("__c"), *cols)
-    sizes = {r["__c"]: r["n"] for r in pts.groupBy("__c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not sizes:
+    spark, d = points.sparkSession, len(cols)
+    pts = points.filter(F.col(label) >= 0).select(F.col(label).cast("int").alias("__c"), *cols)
+    table = summary_points(pts, cols, "__c", summary, seed).toPandas()
+    if table.empty:
         return spark.createDataFrame([(None, 0)], "silhouette double, n_rows bigint")
-    fractions = {c: min(1.0, 1.5 * per_cluster / n) for c, n in sizes.items()}
-    sample = pts.sampleBy("__c", fractions, seed)
-    ranked = sample.withColumn("__r", F.row_number().over(Window.partitionBy("__c").orderBy(F.xxhash64("__id"))))
-    sample_rows = ranked.filter(F.col("__r") <= per_cluster).drop("__r").collect()
-    ids = np.array([r["__id"] for r in sample_rows], dtype=np.int64)
-    labs = np.array([r["__c"] for r in sample_rows], dtype=np.int64)
-    mat = np.array([[r[c] for c in cols] for r in sample_rows], dtype=np.float64).reshape(len(sample_rows), len(cols))
-    clusters = sorted(sizes)
-    bc = spark.sparkContext.broadcast((ids, labs, mat, clusters, sizes))
+    groups = {c: (g["n"].to_numpy(), g["spread"].to_numpy() * (1 - 1 / d), np.array(g["mean"].tolist()))
+              for c, g in table.groupby("c")}
+    shared = spark.sparkContext.broadcast(groups)
 
     def score(batches):
         import pandas as pd
 
-        s_ids, s_labs, s_mat, s_clusters, s_sizes = bc.value
-        masks = [s_labs == c for c in s_clusters]
-        sq = (s_mat * s_mat).sum(axis=1)
-        col_of = {c: j for j, c in enumerate(s_clusters)}
         for pdf in batches:
-            out = []
-            for start in range(0, len(pdf), 256):
-                chunk = pdf.iloc[start:start + 256]
-                out.append(_silhouette_chunk(chunk, cols, s_ids, s_mat, sq, masks, s_clusters, s_sizes, col_of))
-            s = np.concatenate(out) if out else np.empty(0)
-            yield pd.DataFrame({"s": s})
+            x, own = pdf[list(cols)].to_numpy(float), pdf["__c"].to_numpy()
+            out = [_silhouettes(x[i:i + 256], own[i:i + 256], shared.value) for i in range(0, len(x), 256)]
+            yield pd.DataFrame({"s": np.concatenate(out) if out else np.empty(0)})
 
     scored = pts.mapInPandas(score, "s double")
     return scored.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def _silhouette_chunk(chunk, cols, s_ids, s_mat, sq, masks, clusters, sizes, col_of):
-    x = chunk[list(cols)].to_numpy(dtype=np.float64)
-    d2 = (x * x).sum(axis=1)[:, None] + sq[None, :] - 2.0 * x @ s_mat.T
-    d = np.sqrt(np.maximum(d2, 0.0))
-    same_id = chunk["__id"].to_numpy()[:, None] == s_ids[None, :]
-    d[same_id] = 0.0
-    own = chunk["__c"].to_numpy()
-    rows = np.arange(len(chunk))
-    means = np.empty((len(chunk), len(clusters)))
-    for j, (c, m) in enumerate(zip(clusters, masks)):
-        total = d[:, m].sum(axis=1)
-        in_sample = (same_id & m[None, :]).any(axis=1)
-        cnt = float(m.sum()) - np.where((own == c) & in_sample, 1.0, 0.0)
-        means[:, j] = np.where(cnt > 0, total / np.maximum(cnt, 1.0), np.nan)
-    own_idx = np.array([col_of[c] for c in own], dtype=np.int64)
-    a = means[rows, own_idx]
-    other = means.copy()
-    other[rows, own_idx] = np.inf
-    b = other.min(axis=1) if len(clusters) > 1 else np.full(len(chunk), np.nan)
-    lone = np.array([sizes[c] <= 1 for c in own], dtype=bool)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        s = (b - a) / np.maximum(a, b)
-    return np.where(lone | ~np.isfinite(s), 0.0, s)
+def _silhouettes(x: np.ndarray, own: np.ndarray, groups: dict) -> np.ndarray:
+    inside, outside = np.zeros(len(x)), np.full(len(x), np.inf)
+    lone = np.zeros(len(x), dtype=bool)
+    for c, (n, spread, means) in groups.items():
+        total, size, mine = np.sqrt(_distances(x, means) + spread) @ n, n.sum(), own == c
+        inside[mine] = total[mine] / max(size - 1, 1)
+        lone |= mine & (size == 1)
+        outside[~mine] = np.minimum(outside[~mine], total[~mine] / size)
+    if len(groups) == 1:
+        return np.zeros(len(x))
+    widest = np.maximum(inside, outside)
+    return np.where(lone | (widest == 0), 0.0, (outside - inside) / np.where(widest == 0, 1.0, widest))
 
 
 def pca(standardized: DataFrame, cols, n_components: int = 2, keep=("ticker", "date")) -> DataFrame:

@@ -70,15 +70,24 @@ class StoreLayout:
 def ingest_bars(spark: SparkSession, raw_bars: DataFrame, downloads: DataFrame, layout: StoreLayout) -> DataFrame:
     """Validate landed lines, quarantine bad ones, and store one bar per ``(ticker, date)``.
 
-    The bars table is partitioned by ticker; a rerun replaces only the tickers it read.
-    Quarantined lines are written per ticker as well.  Returns the stored bars read back.
+    Both tables are partitioned by ticker; a rerun replaces the bars and the quarantine of the
+    tickers it read, and no others.  Returns the stored bars read back.
     """
     lines = checked_lines(raw_bars, downloads)
-    write_by_ticker(quarantine(lines), layout.quarantine)
-    write_by_ticker(latest_good_bars(lines), layout.bars)
+    store_quarantine(lines, layout)
+    write_by_ticker(latest_good_bars(lines), layout.bars, covered=lines)
     return read_by_ticker(spark, layout.bars, BARS_SCHEMA)
 
 
+def store_quarantine(lines: DataFrame, layout: StoreLayout) -> None:
+    """Write the bad lines of every ticker in ``lines``, in place of its earlier ones."""
+    write_by_ticker(quarantine(lines), layout.quarantine, covered=lines, spread_by="file_name")
+
+
+def read_quarantine(spark: SparkSession, layout: StoreLayout) -> DataFrame:
+    return read_by_ticker(spark, layout.quarantine, QUARANTINE_SCHEMA)
+
+
 def feature_schema(spark: SparkSession, **settings) -> T.StructType:
     empty = spark.createDataFrame([], BARS_SCHEMA)
     return feature_table(empty, **settings).schema
@@ -86,6 +95,6 @@ def feature_schema(spark: SparkSession, **settings) -> T.StructType:
 
 def build_features(spark: SparkSession, bars: DataFrame, layout: StoreLayout, **settings) -> DataFrame:
     """Compute the feature table from stored bars and store it partitioned by ticker."""
-    write_by_ticker(feature_table(bars, **settings), layout.features)
+    write_by_ticker(feature_table(bars, **settings), layout.features, covered=bars)
     schema = feature_schema(spark, **settings)
     return read_by_ticker(spark, layout.features, schema)

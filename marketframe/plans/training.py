@@ -9,16 +9,15 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.operators import trees
 from marketframe.operators.labels import chronological_split, class_weights, direction_labels, model_matrix
-from marketframe.operators.strategy import THRESHOLD
+from marketframe.operators.strategy import THRESHOLD, high_confidence
 from marketframe.schema import BASE_MODEL_INPUTS, MODEL_INPUTS, NODE_SCHEMA
 
 TREE_PARAMS = {"criterion": "gini", "max_depth": trees.MAX_DEPTH, "min_samples_leaf": trees.MIN_LEAF,
@@ -31,6 +30,9 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("train_accuracy", T.DoubleType()), T.StructField("test_accuracy", T.DoubleType()),
 ])
 
+POOLED_NODE_SCHEMA = ("node int, depth int, left_child int, right_child int, feature string, threshold double, "
+                      "row_count bigint, probability_up double")
+
 
 def inputs_for(with_risk: bool) -> list[str]:
     return list(MODEL_INPUTS if with_risk else BASE_MODEL_INPUTS)
@@ -146,43 +148,89 @@ def stored_inputs(metadata: DataFrame) -> list[str]:
     return list(row["features"]) if row else list(MODEL_INPUTS)
 
 
-def train_pooled_tree(features: DataFrame, inputs=tuple(MODEL_INPUTS), test_size: float = 0.25, seed: int = 0):
-    """One MLlib tree over all tickers' training rows, with balanced weights over the pool.
-
-    Returns the fitted pipeline and a one-row report of its shape and accuracies.  MLlib bins
-    continuous inputs (``maxBins``), so thresholds differ from an exact search.
-    """
+def pooled_rows(features: DataFrame, inputs=tuple(MODEL_INPUTS), test_size: float = 0.25) -> DataFrame:
+    """Labelled rows of all tickers with class weights balanced over all training rows together."""
     rows = training_rows(features, inputs, test_size)
-    train = rows.filter(F.col("split") == "train")
     # Two counts weigh the classes; a window over the whole pool would put all rows in one task.
-    counts = {r["target"]: r["count"] for r in train.groupBy("target").count().collect()}
+    counts = {r["target"]: r["count"] for r in rows.filter(F.col("split") == "train").groupBy("target").count().collect()}
     weight = F.lit(None).cast("double")
     for target, n in counts.items():
         weight = F.when(F.col("target") == target, F.lit(sum(counts.values()) / (len(counts) * n))).otherwise(weight)
-    train = train.withColumn("weight", weight)
-    vec = F.col("features")
-    train = train.withColumn("vec", array_to_vector(vec))
-    test = rows.filter(F.col("split") == "test").withColumn("vec", array_to_vector(vec))
-    tree = DecisionTreeClassifier(featuresCol="vec", labelCol="target", weightCol="weight", impurity="gini",
-                                  maxDepth=trees.MAX_DEPTH, minInstancesPerNode=trees.MIN_LEAF, seed=seed,
-                                  predictionCol="pred", probabilityCol="prob", rawPredictionCol="raw")
-    model = Pipeline(stages=[tree]).fit(train)
-    fitted = model.stages[0]
-
-    def accuracy(df):
-        out = model.transform(df).select((F.col("pred").cast("int") == F.col("target")).cast("double").alias("ok"))
-        return out.agg(F.avg("ok")).first()[0]
-
-    spark = features.sparkSession
-    report = spark.createDataFrame(
-        [(int(fitted.depth), int(fitted.numNodes), accuracy(train), accuracy(test))],
-        "depth int, n_nodes int, train_accuracy double, test_accuracy double")
-    return model, report
-
-
-def pooled_scores(model, features: DataFrame, inputs=tuple(MODEL_INPUTS)) -> DataFrame:
-    """Class and up-probability of every feature row from the pooled tree."""
+    return rows.withColumn("weight", weight)
+
+
+def fit_pooled_tree(rows: DataFrame, path: str, inputs=tuple(MODEL_INPUTS), max_depth: int = trees.MAX_DEPTH,
+                    min_leaf: int = trees.MIN_LEAF, max_bins: int = 256, seed: int = 0) -> DataFrame:
+    """One tree over the training rows of all tickers, stored under ``path`` and returned as nodes.
+
+    MLlib grows it from histograms of at most ``max_bins`` values an input, so no task sorts the
+    whole pool.  The variance of a 0/1 label is half its Gini impurity, so a regression tree makes
+    the same splits, and its leaves hold the weighted share of label 1.  Node 0 is the root.
+    """
+    train = rows.filter(F.col("split") == "train").withColumn("vector", array_to_vector("features"))
+    tree = DecisionTreeRegressor(featuresCol="vector", labelCol="target", weightCol="weight", maxDepth=max_depth,
+                                 minInstancesPerNode=min_leaf, maxBins=max_bins, seed=seed).fit(train)
+    tree.save(path)
+    stored = rows.sparkSession.read.parquet(os.path.join(path, "data")).collect()  # at most 2^(max_depth + 1) nodes
+    by_id, nodes, open_nodes = {r["id"]: r for r in stored}, [], [(0, 0)]
+    while open_nodes:
+        node, depth = open_nodes.pop()
+        r = by_id[node]
+        split = (None,) * 4
+        if r["leftChild"] >= 0:
+            split = (r["leftChild"], r["rightChild"], inputs[r["split"]["featureIndex"]],
+                     r["split"]["leftCategoriesOrThreshold"][0])
+            open_nodes += [(r["leftChild"], depth + 1), (r["rightChild"], depth + 1)]
+        nodes.append((node, depth, *split, r["rawCount"], r["prediction"]))
+    return rows.sparkSession.createDataFrame(nodes, POOLED_NODE_SCHEMA)
+
+
+def pooled_probability(nodes: DataFrame, inputs=tuple(MODEL_INPUTS), features: str = "features") -> Column:
+    """The up-probability of the leaf that a row reaches, as one nested condition over its inputs."""
+    by_id = {r["node"]: r for r in nodes.collect()}
+
+    def branch(node: int) -> Column:
+        r = by_id[node]
+        if r["feature"] is None:
+            return F.lit(r["probability_up"])
+        left = F.get(features, F.lit(list(inputs).index(r["feature"]))) <= F.lit(r["threshold"])
+        return F.when(left, branch(r["left_child"])).otherwise(branch(r["right_child"]))
+
+    return branch(0)
+
+
+def pooled_report(rows: DataFrame, nodes: DataFrame, inputs=tuple(MODEL_INPUTS)) -> DataFrame:
+    """One row: depth, leaves and the share of right classes on training and held-out rows."""
+    right = (trees.predict_class(pooled_probability(nodes, inputs)) == F.col("target")).cast("double")
+    accuracy = rows.agg(F.avg(F.when(F.col("split") == "train", right)).alias("train_accuracy"),
+                        F.avg(F.when(F.col("split") == "test", right)).alias("test_accuracy"))
+    shape = nodes.agg(F.max("depth").alias("depth"), F.count_if(F.col("feature").isNull()).cast("int").alias("n_leaves"))
+    return shape.join(accuracy)  # one row each
+
+
+def store_pooled_tree(features: DataFrame, root: str, inputs=tuple(MODEL_INPUTS), trained_at=None, **settings):
+    """Fit the pooled tree and store its nodes with input order, settings and hold-out metrics.
+
+    Returns the stored nodes and the labelled rows.
+    """
+    spark, used = features.sparkSession, {"max_depth": trees.MAX_DEPTH, "min_leaf": trees.MIN_LEAF} | settings
+    rows = pooled_rows(features, inputs).checkpoint()
+    nodes = fit_pooled_tree(rows, os.path.join(root, "mllib"), inputs, **used)
+    nodes.write.parquet(os.path.join(root, "nodes"))
+    nodes = spark.read.schema(nodes.schema).parquet(os.path.join(root, "nodes"))
+    pooled_report(rows, nodes, inputs).select(
+        F.array(*[F.lit(c) for c in inputs]).alias("features"), F.lit(json.dumps(used, sort_keys=True)).alias("params"),
+        (trained_at if trained_at is not None else F.current_timestamp()).alias("trained_at"),
+        "depth", "n_leaves", "train_accuracy", "test_accuracy").write.parquet(os.path.join(root, "metadata"))
+    return nodes, rows
+
+
+def pooled_scores(features: DataFrame, nodes: DataFrame, inputs=tuple(MODEL_INPUTS)) -> DataFrame:
+    """Every feature row with its split, label (no gap gives 0), class and probability from the pooled tree."""
     rows = model_matrix(direction_labels(features, keep_unlabelled=True), inputs, keep=("target",))
-    out = model.transform(rows.withColumn("vec", array_to_vector("features")))
-    return out.select("ticker", "date", "target", F.col("pred").cast("int").alias("prediction"),
-                      vector_to_array("prob")[1].alias("probability_up"))
+    split = chronological_split(direction_labels(features)).select("ticker", "date", "split")
+    p = F.col("probability_up")
+    return (rows.withColumn("probability_up", pooled_probability(nodes, inputs)).join(split, ["ticker", "date"], "left")
+            .select("ticker", "date", "split", F.col("target").cast("int").alias("target"),
+                    trees.predict_class(p).cast("int").alias("predicted_direction"), "probability_up",
+                    high_confidence(p).alias("high_confidence")))

@@ -72,6 +72,11 @@ def dbscan_regimes(spark: SparkSession, data_dir: str, eps: float = 0.5, min_pts
     return density.number_clusters(labelled).select("ticker", "date", "cluster", "is_core")
 
 
+def dbscan_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per density cluster, its first core and the number of its core and border rows."""
+    return density.cluster_sizes(dbscan_regimes(spark, data_dir))
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two principal-component scores per complete row, with explained-variance ratios."""
     return regimes.pca(_standardized(spark, data_dir)[2], Z_COLUMNS)
@@ -80,7 +85,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_sweep(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 10, n_init: int = 3) -> DataFrame:
     """Inertia and silhouette for each k, and the elbow choice of k on every row."""
     feats, stats, z = _standardized(spark, data_dir)
-    z = z.withColumn("__id", F.xxhash64("ticker", "date")).persist()
+    z = z.persist()
     rows = []
     for k in range(k_min, k_max + 1):
         cents, inertia = regimes.fit_kmeans(z, Z_COLUMNS, k=k, n_init=n_init)

@@ -41,6 +41,15 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.stream_features(spark, run_stream(spark, data_dir, "stream_features"))
 
 
+def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vendor response that the stream rejects, with its reason."""
+    return arrivals.stream_rejects(spark, run_stream(spark, data_dir, "stream_rejects"))
+
+
+STREAM_REJECTS_SQL = "WITH " + QUOTE_CTES + """
+SELECT resp_id, reason FROM qj WHERE reason IS NOT NULL"""
+
+
 COMBINED_CTES = (BARS_CTES.replace("\nbars AS (", "\nstored_bars AS (") + "," + QUOTE_CTES + """,
 new_days AS (
   SELECT a.* FROM arrivals a

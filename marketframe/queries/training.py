@@ -41,9 +41,23 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One MLlib tree over all tickers' training rows together: shape and hold-out accuracy."""
-    _, report = training.train_pooled_tree(_features(spark, data_dir))
-    return report
+    """One tree over all tickers' training rows together: shape and hold-out accuracy."""
+    root = work_dir(spark, "train_tree")
+    training.store_pooled_tree(_features(spark, data_dir), root)
+    return spark.read.parquet(os.path.join(root, "metadata")).select(
+        "depth", "n_leaves", "train_accuracy", "test_accuracy")
+
+
+def pooled_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree over all tickers' training rows, one row per node."""
+    return training.store_pooled_tree(_features(spark, data_dir), work_dir(spark, "pooled_tree_nodes"))[0]
+
+
+def pooled_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row scored by the tree over all tickers."""
+    feats = _features(spark, data_dir)
+    nodes, _ = training.store_pooled_tree(feats, work_dir(spark, "pooled_tree_scores"))
+    return training.pooled_scores(feats, nodes)
 
 
 def _train_and_store(spark, feats, layout, with_risk=True, validate=True):

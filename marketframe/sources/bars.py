@@ -9,21 +9,20 @@ polled daily) spreads over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import nan_to_null
-from marketframe.schema import BAR_COLUMNS, BARS_SCHEMA, DOWNLOAD_COLUMNS, RAW_BAR_COLUMNS, require_columns
+from marketframe.schema import DOWNLOAD_COLUMNS, RAW_BAR_COLUMNS, require_columns
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 
 # Quarantine reasons, in the order they are tested.
-REASON_FILE_NAME = "bad_file_name"
-REASON_DATE = "bad_date"
-REASON_MISSING_PRICE = "missing_price"
-REASON_NON_POSITIVE = "non_positive_price"
-REASON_HIGH_BELOW_LOW = "high_below_low"
-REASON_OUTSIDE_RANGE = "open_close_outside_range"
+REASON_FILE_NAME = "file_name"
+REASON_DATE = "date"
+REASON_MISSING = "missing"
+REASON_NOT_POSITIVE = "not_positive"
+REASON_RANGE = "range"
 
 
 def ticker_from_file_name(file_name: str | Column) -> Column:
@@ -48,21 +47,23 @@ def _reason(ticker: Column, date: Column) -> Column:
     return (
         F.when(ticker == "", F.lit(REASON_FILE_NAME))
         .when(date.isNull(), F.lit(REASON_DATE))
-        .when(missing, F.lit(REASON_MISSING_PRICE))
-        .when((o <= 0) | (h <= 0) | (lo <= 0) | (c <= 0), F.lit(REASON_NON_POSITIVE))
-        .when(h < lo, F.lit(REASON_HIGH_BELOW_LOW))
-        .when((o < lo) | (o > h) | (c < lo) | (c > h), F.lit(REASON_OUTSIDE_RANGE))
+        .when(missing, F.lit(REASON_MISSING))
+        .when((o <= 0) | (h <= 0) | (lo <= 0) | (c <= 0), F.lit(REASON_NOT_POSITIVE))
+        .when((h < lo) | (o < lo) | (o > h) | (c < lo) | (c > h), F.lit(REASON_RANGE))
     )
 
 
-def checked_lines(raw_bars: DataFrame, downloads: DataFrame) -> DataFrame:
+def checked_lines(raw_bars: DataFrame, downloads: DataFrame | None = None) -> DataFrame:
     """Every landed line with its ticker, parsed date, download time and quarantine reason.
 
     ``reason`` is NULL on good lines.  The download table has one row per file, far fewer rows
     than lines; the optimizer broadcasts it when its measured size is under the broadcast
-    threshold and falls back to a sort-merge join otherwise.
+    threshold and falls back to a sort-merge join otherwise.  Without download records all files
+    count as equally old.
     """
     require_columns(raw_bars, RAW_BAR_COLUMNS, "raw bars")
+    if downloads is None:
+        downloads = raw_bars.sparkSession.createDataFrame([], "file_name string, downloaded_at timestamp")
     require_columns(downloads, DOWNLOAD_COLUMNS, "bar downloads")
     lines = raw_bars.select(
         "file_name", "line_no",
@@ -79,8 +80,9 @@ def checked_lines(raw_bars: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
-    """Bad lines with their file, line number and first failed check."""
-    return lines.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "ticker", "reason")
+    """Bad lines, each once, with their file, line number and first failed check."""
+    bad = lines.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "ticker", "reason")
+    return bad.dropDuplicates(["file_name", "line_no"])
 
 
 def latest_good_bars(lines: DataFrame) -> DataFrame:
@@ -104,31 +106,39 @@ def latest_good_bars(lines: DataFrame) -> DataFrame:
     )
 
 
-def bars_from_landed(raw_bars: DataFrame, downloads: DataFrame) -> DataFrame:
+def bars_from_landed(raw_bars: DataFrame, downloads: DataFrame | None = None) -> DataFrame:
     """The validated, de-duplicated bars table keyed by ``(ticker, date)``."""
     return latest_good_bars(checked_lines(raw_bars, downloads))
 
 
-def read_bars_csv(spark: SparkSession, path: str, ticker_pattern: str | None = None) -> DataFrame:
-    """Bars from ``{TICKER}_{START}_{END}.csv`` files with a header row.
+def read_bars_csv(spark: SparkSession, path: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Lines of ``{TICKER}_{START}_{END}.csv`` files, whatever the column order of each file.
 
-    Columns bind by name, so reordered files load; a file set lacking a required column fails
-    naming it.  The ticker comes from each line's source file name.
+    ``names`` maps further column names to the canonical ones, such as ``{"day": "date"}``.  Every
+    file starts with a header, and each line is read by the header of its own file.  A file that
+    lacks a required column fails the read, naming the file and all columns it lacks.  Returns the
+    columns of landed lines, for :func:`checked_lines` or :func:`bars_from_landed`.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    require_columns(raw, ["date", "open", "high", "low", "close", "volume"], "bar file")
-    out = raw.select(
-        ticker_from_file_name(F.col("_metadata.file_name")).alias("ticker"),
-        bar_date("date").alias("date"),
-        *[F.col(c).try_cast("double").alias(c) for c in PRICE_COLUMNS],
-        nan_to_null(F.col("volume").try_cast("double")).alias("volume"),
-    )
-    if ticker_pattern:
-        out = out.filter(F.col("ticker").rlike(ticker_pattern))
-    return out
-
-
-def conform_bars(df: DataFrame) -> DataFrame:
-    """Select and cast the canonical bar columns."""
-    require_columns(df, BAR_COLUMNS, "bars")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BARS_SCHEMA.fields])
+    known = {c: c for c in RAW_BAR_COLUMNS if c not in ("file_name", "line_no")} | (names or {})
+    wanted = list(dict.fromkeys(known.values()))
+    text = spark.read.text(path)
+    cells = F.transform(F.split("value", ","), lambda c: F.regexp_replace(c, r'^[\s"\ufeff]+|[\s"]+$', ""))
+    place = Window.partitionBy("file_name").orderBy("block", "row")
+    lines = text.select(F.col("_metadata.file_path").alias("file_name"), cells.alias("cells"),
+                        F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("row"))
+    lines = lines.withColumn("line_no", F.row_number().over(place) - 1)
+    # A cell of a data line is a date or a number, so a line that holds a column name is a header.
+    is_header = F.arrays_overlap("cells", F.array(*[F.lit(n) for n in known]))
+    places = [F.greatest(*[F.array_position("cells", n) for n in known if known[n] == c], F.lit(0)).alias(c)
+              for c in wanted]
+    headers = (lines.groupBy("file_name").agg(F.max(F.when(is_header, F.col("cells"))).alias("cells"))
+               .select("file_name", *places))
+    lacks = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(0)) == 0, F.lit(c)) for c in wanted]))
+    faulty = headers.select("file_name", lacks.alias("lacks")).filter(F.size("lacks") > 0).orderBy("file_name").first()
+    if faulty:
+        raise ValueError(f"{faulty['file_name']} lacks the columns {', '.join(faulty['lacks'])}")
+    data = lines.filter(~is_header).join(headers, "file_name")
+    cell = {c: F.get("cells", F.col(c).cast("int") - 1) for c in wanted}
+    return data.select("file_name", "line_no", cell["date"].alias("date"),
+                       *[cell[c].try_cast("double").alias(c) for c in PRICE_COLUMNS + ["volume"]])

@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SPREAD = 16
 
-def _normalise(path: str) -> str:
-    p = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.normpath(p.replace("///", "/"))
 
+def write_by_ticker(df: DataFrame, path: str, fmt: str = "parquet", partition_col: str = "ticker",
+                    covered: DataFrame | None = None, spread_by: str | None = None) -> None:
+    """Write partitioned by ticker, replacing only the tickers present in ``df`` or ``covered``.
 
-def ensure_not_reading(df: DataFrame, path: str) -> None:
-    """Refuse to overwrite a path that the DataFrame itself reads from."""
-    target = _normalise(path)
-    for f in df.inputFiles():
-        if _normalise(f).startswith(target + os.sep) or _normalise(f) == target:
-            raise ValueError(f"refusing to overwrite {path} while reading it; write the result elsewhere first")
+    Dynamic partition overwrite leaves every other ticker's files untouched, and would also leave
+    the old files of a ticker that has no rows any more.  ``covered`` therefore names the tickers
+    that this write speaks for: each gets one row without values, which :func:`read_by_ticker`
+    skips, so its old rows are replaced even when no new ones exist.
 
-
-def write_by_ticker(df: DataFrame, path: str, fmt: str = "parquet", partition_col: str = "ticker") -> None:
-    """Write partitioned by ticker, replacing only the tickers present in ``df``.
-
-    Rows are first clustered by ticker so that each ticker's folder is written by one task.
-    Dynamic partition overwrite leaves every other ticker's files untouched.
+    Rows are first clustered by ticker so that one task writes each ticker's folder.  Where a
+    ticker's rows have no bound, ``spread_by`` deals them over up to 16 tasks by that column.
     """
-    ensure_not_reading(df, path)
-    writer = (df.repartition(partition_col).write.mode("overwrite")
+    if covered is not None:
+        df = df.unionByName(covered.select(partition_col).distinct(), allowMissingColumns=True)
+    keys = [F.col(partition_col)]
+    if spread_by:
+        keys.append(F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)))
+    writer = (df.repartition(*keys).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col))
     if fmt == "csv":
         writer.option("header", True).csv(path)
@@ -41,13 +41,15 @@ def read_by_ticker(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     """Read a ticker-partitioned table back with its declared schema and column order.
 
     The schema is supplied, so partition values are never type-inferred (a ticker such as
-    ``1234`` stays a string).
+    ``1234`` stays a string).  Rows without any value only mark a ticker as covered.
     """
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True)
     df = reader.format(fmt).load(path)
-    return df.select(*[f.name for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    has_value = reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNotNull() for c in names if c != partition_col])
+    return df.filter(has_value).select(*names)
 
 
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:

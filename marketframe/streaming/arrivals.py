@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.reports import confidence_label, direction
+from marketframe.operators.strategy import THRESHOLD
 from marketframe.operators.table import feature_table
 from marketframe.schema import BAR_COLUMNS, MODEL_INPUTS
 from marketframe.sources.quotes import accepted_bars, parsed_responses, rejects
@@ -68,11 +69,11 @@ def latest(spark: SparkSession, path: str, key=("ticker", "date")) -> DataFrame:
 
 def run_arrival_stream(spark: SparkSession, quotes_path: str, quote_schema, stored: DataFrame, root: str,
                        score: Callable[[DataFrame], DataFrame] | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, threshold: float = THRESHOLD) -> None:
     """Process every response file available under ``quotes_path`` and stop.
 
     ``stored`` is the stored bars table.  Writes ``rejects``, ``arrivals`` and ``features`` (and
-    ``signals`` when ``score`` adds ``prediction`` and ``probability_up`` to feature rows) under
+    ``prediction_log`` when ``score`` adds ``prediction`` and ``probability_up`` to feature rows) under
     ``root``, one folder per batch id.  The query's checkpoint lives in ``root/checkpoint``, so a
     rerun with the same root resumes after the last finished batch.
     """
@@ -94,8 +95,11 @@ def run_arrival_stream(spark: SparkSession, quotes_path: str, quote_schema, stor
         out.write.mode("overwrite").parquet(_batch_path(root, "features", batch_id))
         if score is not None:
             scored = score(spark.read.parquet(_batch_path(root, "features", batch_id)))
-            scored.select("ticker", "date", F.col("received_at").alias("timestamp"), "prediction",
-                          "probability_up").write.mode("overwrite").parquet(_batch_path(root, "signals", batch_id))
+            log = scored.select(
+                "ticker", "date", F.col("received_at").alias("timestamp"), F.col("prediction").cast("int"),
+                direction("prediction").alias("direction"), "probability_up",
+                confidence_label("probability_up", threshold).alias("confidence"))
+            log.write.mode("overwrite").parquet(_batch_path(root, "prediction_log", batch_id))
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
@@ -108,9 +112,12 @@ def stream_features(spark: SparkSession, root: str) -> DataFrame:
     return latest(spark, os.path.join(root, "features")).select("ticker", "date", *MODEL_INPUTS)
 
 
-def stream_signals(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+def stream_signals(spark: SparkSession, root: str) -> DataFrame:
     """The prediction log of arrived days, newest version per key."""
-    sig = latest(spark, os.path.join(root, "signals"))
-    return sig.select("ticker", "date", "timestamp", F.col("prediction").cast("int").alias("prediction"),
-                      direction("prediction").alias("direction"), "probability_up",
-                      confidence_label("probability_up", threshold).alias("confidence"))
+    log = latest(spark, os.path.join(root, "prediction_log"))
+    return log.select("ticker", "date", "timestamp", "prediction", "direction", "probability_up", "confidence")
+
+
+def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected response with its reason; a response belongs to one batch only."""
+    return spark.read.parquet(os.path.join(root, "rejects")).select("resp_id", "reason")
