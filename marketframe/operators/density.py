@@ -256,7 +256,7 @@ def local_forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _links(blocks: DataFrame, cols: list[str], eps: float) -> DataFrame:
-    """Forest edges between cores (``kind`` 0) and one core per non-core point (``kind`` 1).
+    """Forest edges between cores (``kind`` 0) and the cores near each non-core point (``kind`` 1).
 
     Each frame reduces its core-to-core pairs to a spanning forest (every core points at the
     smallest core of its local component), so the edges leaving a task never outnumber its
@@ -272,6 +272,7 @@ def _links(blocks: DataFrame, cols: list[str], eps: float) -> DataFrame:
             rid = pdf["rid"].to_numpy()
             core = pdf["core"].to_numpy(dtype=bool)
             both = core[i] & core[j]
+            ids, root = np.empty(0, rid.dtype), np.empty(0, np.int64)
             if both.any():
                 ids, inv = np.unique(np.r_[rid[i[both]], rid[j[both]]], return_inverse=True)
                 m = int(both.sum())
@@ -279,11 +280,14 @@ def _links(blocks: DataFrame, cols: list[str], eps: float) -> DataFrame:
                 spokes = root != np.arange(len(ids))
                 yield pd.DataFrame({"src": ids[spokes], "dst": ids[root[spokes]],
                                     "kind": np.zeros(int(spokes.sum()), np.int32)})
-            # A non-core point takes the smallest core id among its neighbours here.
+            # Of the cores near a non-core point, one for each component found here is enough.
             src = np.r_[rid[i[core[j] & ~core[i]]], rid[j[core[i] & ~core[j]]]]
             dst = np.r_[rid[j[core[j] & ~core[i]]], rid[i[core[i] & ~core[j]]]]
             if len(src):
-                border = pd.DataFrame({"src": src, "dst": dst}).groupby("src", as_index=False)["dst"].min()
+                if len(ids):
+                    at = np.minimum(np.searchsorted(ids, dst), len(ids) - 1)
+                    dst = np.where(ids[at] == dst, ids[root[at]], dst)
+                border = pd.DataFrame({"src": src, "dst": dst}).drop_duplicates()
                 border["kind"] = np.int32(1)
                 yield border
 
@@ -335,13 +339,14 @@ def dbscan(spark: SparkSession, points: DataFrame, cols: list[str], key: list[st
            eps: float = 0.5, min_pts: int = 5, chunk: int = 1024) -> DataFrame:
     """Exact DBSCAN of ``points`` over ``cols``; returns ``key``, ``cluster`` (long) and ``is_core``.
 
-    Cluster ids are the smallest internal point id of each cluster; noise is -1.  Every row of
-    ``points`` must have finite ``cols``.
+    Points are numbered in the order of their first ``key``, and a cluster's id is the number of
+    its first core; noise is -1.  A border row joins the first of the clusters within reach.
+    Every row of ``points`` must have finite ``cols``.
     """
     checkpoint_root(spark)
     d = len(cols)
-    reps = (points.groupBy(*cols).agg(F.count(F.lit(1)).alias("w"))
-            .withColumn("rid", F.monotonically_increasing_id()).checkpoint())
+    reps = (points.groupBy(*cols).agg(F.count(F.lit(1)).alias("w"), F.min(F.struct(*key)).alias("first"))
+            .sort("first").drop("first").withColumn("rid", F.monotonically_increasing_id()).checkpoint())
 
     occupied = occupied_filter(spark, reps, cols, eps)
 
@@ -364,8 +369,8 @@ def dbscan(spark: SparkSession, points: DataFrame, cols: list[str], key: list[st
     comps = connected_components(links.filter(F.col("kind") == 0))
     core_label = (cores.join(comps, "node", "left")
                   .select("node", F.coalesce("root", "node").alias("label")))
-    border = (links.filter(F.col("kind") == 1).groupBy("src").agg(F.min("dst").alias("node"))
-              .join(core_label, "node").select(F.col("src").alias("rid"), "label"))
+    border = (links.filter(F.col("kind") == 1).select(F.col("src").alias("rid"), F.col("dst").alias("node"))
+              .join(core_label, "node").groupBy("rid").agg(F.min("label").alias("label")))
     labels = core_label.select(F.col("node").alias("rid"), "label").union(border)
     result = (flagged.join(labels, "rid", "left")
               .select(*cols, F.coalesce("label", F.lit(NOISE)).alias("cluster"), F.col("core").alias("is_core")))

@@ -180,6 +180,8 @@ def summary_points(points: DataFrame, cols, label: str, per_cluster: int, seed:
                     np.add.at(sums[c], near, np.column_stack([np.ones(len(part)), (off * off).sum(axis=1), off]))
         for c, s in sums.items():
             used = np.flatnonzero(s[:, 0])
+            if not len(used):
+                continue
             yield pd.DataFrame({"c": c, "anchor": used, "sums": list(s[used])})
 
     parts = points.select(label, *cols).mapInPandas(group, "c int, anchor int, sums array<double>")

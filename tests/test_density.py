@@ -95,7 +95,7 @@ def test_chain_needs_many_component_rounds(spark):
 def test_local_forest_roots_are_component_minimums():
     a = np.array([5, 4, 3, 1, 7])
     b = np.array([4, 3, 2, 0, 8])
-    root = density._local_forest(9, a, b)
+    root = density.local_forest(9, a, b)
     assert root.tolist() == [0, 0, 2, 2, 2, 2, 6, 7, 7]
 
 
@@ -121,3 +121,29 @@ def test_components_refuse_to_stop_early(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
     with pytest.raises(RuntimeError):
         density.connected_components(edges, max_rounds=0)
+
+
+def test_a_border_row_joins_the_cluster_of_the_first_core(spark):
+    # Made-up line: two clusters of five, one row between them in reach of both.
+    xs = [10.0, 10.1, 10.2, 10.3, 10.4, 9.55, 8.7, 8.8, 8.9, 9.0, 9.1, 50.0]
+    rows = [("T", i, x) for i, x in enumerate(xs)]
+    points = spark.createDataFrame(rows, "ticker string, date int, x double")
+    found = density.dbscan(spark, points, ["x"], ["ticker", "date"], eps=0.46, min_pts=5)
+    assert found.filter("date = 5 AND NOT is_core").count() == 1
+    sizes = density.cluster_sizes(found).orderBy("first_date").collect()
+    assert [tuple(r)[1:] for r in sizes] == expected_sizes(xs, 0.46, 5)
+
+
+def expected_sizes(xs, eps, min_pts):
+    near = [[j for j, y in enumerate(xs) if abs(x - y) <= eps] for x in xs]
+    core = [len(n) >= min_pts for n in near]
+    label = {}
+    for i in (i for i, c in enumerate(core) if c):
+        open_rows = [i] if i not in label else []
+        while open_rows:
+            k = open_rows.pop()
+            if k not in label:
+                label[k] = i
+                open_rows += [j for j in near[k] if core[j]]
+    border = [min(label[j] for j in near[i] if core[j]) for i in range(len(xs)) if not core[i] and any(core[j] for j in near[i])]
+    return [(c, list(label.values()).count(c), border.count(c)) for c in sorted(set(label.values()))]

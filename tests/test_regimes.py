@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from marketframe.operators.regimes import centroids_of, nearest_centroid
+from marketframe.operators.regimes import centroids_of, nearest_centroid, silhouette
 from marketframe.queries import regimes as rq
 
 Z = rq.Z_COLUMNS
@@ -73,3 +73,20 @@ def test_an_absent_cluster_keeps_the_other_ids(spark):
     points = spark.createDataFrame([(0.0, 0), (5.0, 2), (9.0, 3)], "x double, cluster int")
     found = points.withColumn("near", nearest_centroid(centroids_of(points, ["x"], 4), ["x"]))
     assert found.filter("near != cluster").count() == 0
+
+
+def test_silhouette_over_more_rows_than_summary_points(spark):
+    rng = np.random.default_rng(3)
+    own = rng.integers(0, 3, 3000)
+    x = rng.normal(size=(3000, 4)) + own[:, None] * np.array([1.5, 0.5, 0.0, 0.0])
+    d = np.sqrt(((x[:, None, :] - x[None]) ** 2).sum(-1))
+    means = np.column_stack([d[:, own == c].sum(1) / ((own == c).sum() - (own == c)) for c in range(3)])
+    inside = means[np.arange(len(x)), own]
+    means[np.arange(len(x)), own] = np.inf
+    exact = ((means.min(1) - inside) / np.maximum(means.min(1), inside)).mean()
+    points = spark.createDataFrame([(*map(float, r), int(c)) for r, c in zip(x, own)], "a double, b double, c double, "
+                                                                                      "d double, cluster int")
+    for summary in (100, 5000):
+        got = silhouette(points, ["a", "b", "c", "d"], summary=summary).first()
+        assert got["n_rows"] == 3000
+        assert got["silhouette"] == pytest.approx(exact, abs=0.01 if summary == 100 else 1e-7)
