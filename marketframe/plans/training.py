@@ -19,6 +19,7 @@ from marketframe.operators import trees
 from marketframe.operators.labels import chronological_split, class_weights, direction_labels, model_matrix
 from marketframe.operators.strategy import THRESHOLD, high_confidence
 from marketframe.schema import BASE_MODEL_INPUTS, MODEL_INPUTS, NODE_SCHEMA
+from marketframe.sources.storage import read_by_ticker, write_by_ticker
 
 TREE_PARAMS = {"criterion": "gini", "max_depth": trees.MAX_DEPTH, "min_samples_leaf": trees.MIN_LEAF,
                "min_samples_split": trees.MIN_SPLIT, "class_weight": "balanced", "test_size": 0.25,
@@ -30,6 +31,15 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("train_accuracy", T.DoubleType()), T.StructField("test_accuracy", T.DoubleType()),
 ])
 
+METADATA_SCHEMA = T.StructType([
+    T.StructField("ticker", T.StringType()), T.StructField("features", T.ArrayType(T.StringType())),
+    T.StructField("target", T.StringType()), T.StructField("threshold", T.DoubleType()),
+    T.StructField("params", T.StringType()), T.StructField("trained_at", T.TimestampType()),
+    T.StructField("depth", T.IntegerType()), T.StructField("n_leaves", T.IntegerType()),
+    T.StructField("train_accuracy", T.DoubleType()), T.StructField("test_accuracy", T.DoubleType()),
+    T.StructField("cv_mean", T.DoubleType()), T.StructField("cv_std", T.DoubleType()),
+])
+
 POOLED_NODE_SCHEMA = ("node int, depth int, left_child int, right_child int, feature string, threshold double, "
                       "row_count bigint, probability_up double")
 
@@ -117,8 +127,13 @@ def score_rows(features: DataFrame, nodes: DataFrame, inputs=tuple(MODEL_INPUTS)
 
 
 def model_metadata(spark: SparkSession, report: DataFrame, inputs, trained_at, cv: DataFrame | None = None,
-                   threshold: float = THRESHOLD) -> DataFrame:
-    """One metadata row per trained ticker: input order, threshold, parameters and metrics."""
+                   threshold: float = THRESHOLD, **tree_settings) -> DataFrame:
+    """One metadata row per trained ticker: input order, threshold, parameters and metrics.
+
+    ``tree_settings`` are those given to :func:`train_by_ticker` in place of the defaults.
+    """
+    renamed = {"min_leaf": "min_samples_leaf", "min_split": "min_samples_split"}
+    params = TREE_PARAMS | {renamed.get(k, k): v for k, v in tree_settings.items()} | {"confidence_threshold": threshold}
     out = report.filter(F.col("status") == "trained")
     if cv is not None:
         out = out.join(cv, "ticker", "left")
@@ -126,20 +141,21 @@ def model_metadata(spark: SparkSession, report: DataFrame, inputs, trained_at, c
         out = out.withColumn("cv_mean", F.lit(None).cast("double")).withColumn("cv_std", F.lit(None).cast("double"))
     return out.select(
         "ticker", F.array(*[F.lit(c) for c in inputs]).alias("features"), F.lit("target").alias("target"),
-        F.lit(float(threshold)).alias("threshold"), F.lit(json.dumps(TREE_PARAMS, sort_keys=True)).alias("params"),
+        F.lit(float(threshold)).alias("threshold"), F.lit(json.dumps(params, sort_keys=True)).alias("params"),
         (F.lit(trained_at) if isinstance(trained_at, str) else trained_at).cast("timestamp").alias("trained_at"),
         "depth", "n_leaves", "train_accuracy", "test_accuracy", "cv_mean", "cv_std")
 
 
 def save_models(nodes: DataFrame, metadata: DataFrame, path: str) -> None:
-    """Store every ticker's tree (node table) and its metadata as Parquet tables."""
-    nodes.select(*[f.name for f in NODE_SCHEMA.fields]).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
-    metadata.write.mode("overwrite").parquet(os.path.join(path, "metadata"))
+    """Store trees (node table) and their metadata by ticker; other tickers keep their models."""
+    write_by_ticker(nodes.select(*[f.name for f in NODE_SCHEMA.fields]), os.path.join(path, "nodes"))
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in METADATA_SCHEMA.fields]
+    write_by_ticker(metadata.select(*typed), os.path.join(path, "metadata"))
 
 
 def load_models(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    nodes = spark.read.schema(NODE_SCHEMA).parquet(os.path.join(path, "nodes"))
-    return nodes, spark.read.parquet(os.path.join(path, "metadata"))
+    return (read_by_ticker(spark, os.path.join(path, "nodes"), NODE_SCHEMA),
+            read_by_ticker(spark, os.path.join(path, "metadata"), METADATA_SCHEMA))
 
 
 def stored_inputs(metadata: DataFrame) -> list[str]:

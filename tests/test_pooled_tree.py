@@ -45,3 +45,16 @@ def test_a_planted_rule_is_found(spark):
     root = nodes.filter("node = 0").first()
     assert root["feature"] == "b" and 3 <= root["threshold"] < 4
     assert nodes.count() == 3
+
+
+def test_stored_trees_score_as_the_fitted_ones(spark, pooled):
+    feats, _, _ = pooled
+    nodes, report, _ = training.train_by_ticker(feats)
+    path = work_dir(spark, "stored")
+    training.save_models(nodes, training.model_metadata(spark, report, training.inputs_for(True), "2024-01-02"), path)
+    stored, meta = training.load_models(spark, path)
+    columns = ["ticker", "date", "probability_up"]
+    fitted = training.score_rows(feats, nodes).select(*columns)
+    loaded = training.score_rows(feats, stored, training.stored_inputs(meta)).select(*columns)
+    assert fitted.count() > 0
+    assert fitted.exceptAll(loaded).count() == loaded.exceptAll(fitted).count() == 0

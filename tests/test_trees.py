@@ -1,10 +1,14 @@
 """The grouped tree builder against a direct Python construction on small made-up data."""
 
+import json
 import random
 
 from pyspark.sql import functions as F
 
 from marketframe.operators import trees
+from marketframe.plans import training
+from marketframe.schema import NODE_SCHEMA
+from marketframe.session import work_dir
 
 INPUTS = ["a", "b", "c"]
 
@@ -103,3 +107,16 @@ def test_route_and_rules_on_literal_tree(spark):
         trees.node_statistics(nodes, rows.withColumn("target", F.when(F.col("date") == 3, 1).otherwise(0)), INPUTS),
         INPUTS).collect()}
     assert imp == {"a": 1.0, "b": 0.0, "c": 0.0}
+
+
+def test_saving_some_tickers_keeps_the_models_of_others(spark):
+    # Made-up reports and one-leaf trees.
+    path = work_dir(spark, "models")
+    for tickers, rows in ((["AA", "BB"], 10), (["AA"], 20)):
+        nodes = spark.createDataFrame([(t, 1, 0, None, None, None, None, rows, 4.0, 6.0, None) for t in tickers], NODE_SCHEMA)
+        report = spark.createDataFrame([(t, "trained", 0, 1, 0.6, 0.5) for t in tickers], training.REPORT_SCHEMA)
+        meta = training.model_metadata(spark, report, ["rsi"], "2024-01-02 00:00:00", max_depth=rows)
+        training.save_models(nodes, meta, path)
+    nodes, meta = training.load_models(spark, path)
+    assert {(r["ticker"], r["n_rows"]) for r in nodes.collect()} == {("AA", 20), ("BB", 10)}
+    assert {(r["ticker"], json.loads(r["params"])["max_depth"]) for r in meta.collect()} == {("AA", 20), ("BB", 10)}
