@@ -9,6 +9,7 @@ of ids is found by reading a few blocks, and id ``i`` of a block lies at bit ``i
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -72,6 +73,8 @@ class WordTokenizer:
     def __init__(self, model: bytes):
         from tokenizers import Tokenizer
 
+        # Spark's tasks fill all cores already; more threads in each only wait for one another.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model.decode())
         if any(len(self.ids(text)) != 2 for text in ("a a", " a\n\ta ")):
             raise ValueError("white space has ids of its own in this vocabulary; words cannot be encoded apart")
