@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.operators.stats import running_total
 from marketframe.session import checkpoint_root
 
 NOISE = -1
@@ -379,10 +380,8 @@ def dbscan(spark: SparkSession, points: DataFrame, cols: list[str], key: list[st
 
 def number_clusters(labelled: DataFrame, col: str = "cluster") -> DataFrame:
     """Renumber cluster ids to 0, 1, 2, ... in the order of the original ids; noise stays -1."""
-    spark = labelled.sparkSession
-    ids = labelled.filter(F.col(col) != NOISE).select(col).distinct().sort(col)
-    numbered = spark.createDataFrame(
-        ids.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])), f"{col} long, __n long")
+    ids = labelled.filter(F.col(col) != NOISE).select(col, F.lit(1).alias("__one")).distinct()
+    numbered = running_total(ids, [col], "__one", "__n").drop("__one")
     return (labelled.join(numbered, col, "left")
             .withColumn(col, F.coalesce(F.col("__n"), F.lit(NOISE)).cast("int")).drop("__n"))
 

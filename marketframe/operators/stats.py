@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def running_total(df: DataFrame, order: list[str], value: str, out: str = "before") -> DataFrame:
+    """Sum of the whole numbers in ``value`` over all rows that come earlier by the ``order`` columns.
+
+    ``order`` must tell all rows apart.  The rows are range-partitioned, so no task sees them all;
+    only one sum for each partition is collected.
+    """
+    placed = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    sums = {r["__pid"]: r["n"] for r in placed.groupBy("__pid").agg(F.sum(value).alias("n")).collect()}
+    offsets = [0]
+    for pid in range(max(sums, default=0)):
+        offsets.append(offsets[-1] + sums.get(pid, 0))
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__pid") + 1)
+    earlier = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn(out, offset + F.coalesce(F.sum(value).over(earlier), F.lit(0))).drop("__pid")
+
+
 def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values when even).
 
-    No group is gathered into one task: the values are range-partitioned and sorted on
-    ``(group, value)``, each row's global rank comes from per-partition row counts (one small
-    collect of one number per partition) plus its position in the partition, and only the one
-    or two middle rows of each group are kept.  NULL and NaN values are skipped.
+    Equal values are counted first, so neither a large group nor a frequent value is gathered in
+    one task; the counts before a value give its ranks.  NULL and NaN values are skipped.
     """
     vals = df.select(F.col(group).alias("__g"), F.col(value).cast("double").alias("__v"))
-    vals = vals.filter(F.col("__v").isNotNull() & ~F.isnan("__v"))
-    ordered = vals.repartitionByRange("__g", "__v").sortWithinPartitions("__g", "__v")
-    tagged = ordered.select("__g", "__v", F.spark_partition_id().alias("__pid"),
-                            F.monotonically_increasing_id().alias("__mid")).checkpoint()
-    counts = dict((r["__pid"], r["n"]) for r in tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for pid in range(max(counts) + 1 if counts else 0):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    if not offsets:
-        return df.sparkSession.createDataFrame([], f"{group} {df.schema[group].dataType.simpleString()}, {out} double")
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__pid") + 1)
-    within = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    ranked = tagged.withColumn("__rank", offset + within)
-    bounds = ranked.groupBy("__g").agg(F.min("__rank").alias("__start"), F.count(F.lit(1)).alias("__n"))
-    bounds = bounds.select("__g", (F.col("__start") + F.floor((F.col("__n") - 1) / 2)).alias("__lo"),
-                           (F.col("__start") + F.ceil((F.col("__n") - 1) / 2)).alias("__hi"))
-    middle = ranked.join(bounds, "__g").filter((F.col("__rank") == F.col("__lo")) | (F.col("__rank") == F.col("__hi")))
+    vals = vals.filter(F.col("__g").isNotNull() & F.col("__v").isNotNull() & ~F.isnan("__v"))
+    counts = running_total(vals.groupBy("__g", "__v").agg(F.count(F.lit(1)).alias("__n")), ["__g", "__v"], "__n", "__from")
+    bounds = counts.groupBy("__g").agg(F.min("__from").alias("__start"), F.sum("__n").alias("__rows"))
+    bounds = bounds.select("__g", (F.col("__start") + F.floor((F.col("__rows") - 1) / 2)).alias("__lo"),
+                           (F.col("__start") + F.ceil((F.col("__rows") - 1) / 2)).alias("__hi"))
+    middle = counts.join(bounds, "__g").filter(
+        (F.col("__from") <= F.col("__hi")) & (F.col("__from") + F.col("__n") > F.col("__lo")))
     return middle.groupBy("__g").agg(F.avg("__v").alias(out)).withColumnRenamed("__g", group)
