@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Threshold tests compare values rounded to this many decimals, so that two engines that add
 # floats in a different order still agree on a flag when a ratio lands exactly on a threshold.
 FLAG_DECIMALS = 9
+# Trading days in a year: the longest frame of the features.
+YEAR_ROWS = 252
 
 
 def col(c: str | Column) -> Column:

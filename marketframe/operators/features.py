@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.calendar import MONTH_FLAGS, WEEKDAY_FLAGS, weekday_monday0
-from marketframe.functions.columns import (above, below, cumulative, rolling, safe_div, series_window, whole_series,
+from marketframe.functions.columns import (YEAR_ROWS, above, below, cumulative, rolling, safe_div, series_window, whole_series,
                                            with_trailing_extremes)
 
 INF = float("inf")
@@ -101,7 +101,7 @@ def atr(df: DataFrame, window: int = 14) -> DataFrame:
             .drop("__tr"))
 
 
-def annual_range(df: DataFrame, window: int = 252, threshold: float = 5.0) -> DataFrame:
+def annual_range(df: DataFrame, window: int = YEAR_ROWS, threshold: float = 5.0) -> DataFrame:
     """Trailing ``window``-row high and low and the close's distance from each, in percent."""
     w = series_window()
     run = cumulative(w)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions import draws
-from marketframe.functions.columns import is_finite, series_window, with_trailing_moments
+from marketframe.functions.columns import YEAR_ROWS, is_finite, series_window, with_trailing_moments
 from marketframe.schema import RISK_COLUMNS, RISK_PERCENTILES
 
 
@@ -29,7 +29,7 @@ def log_returns(df: DataFrame) -> DataFrame:
     return df.withColumn("log_return", F.when(ratio > 0, F.log(ratio)))
 
 
-def rolling_drift_volatility(df: DataFrame, window: int = 252, min_rows: int = 252) -> DataFrame:
+def rolling_drift_volatility(df: DataFrame, window: int = YEAR_ROWS, min_rows: int = YEAR_ROWS) -> DataFrame:
     """Drift and volatility of the log returns inside the previous ``window`` closes.
 
     The current row is excluded: the frame holds the ``window - 1`` returns of rows
@@ -94,7 +94,7 @@ def risk_expectation(df: DataFrame, dt: float = 1 / 252, iterations: int = 1000,
     }).drop("__s", "__a", "__b", "__t", "__above"))
 
 
-def risk_features(df: DataFrame, window: int = 252, dt: float = 1 / 252, iterations: int = 1000,
+def risk_features(df: DataFrame, window: int = YEAR_ROWS, dt: float = 1 / 252, iterations: int = 1000,
                   seed: int = 42, keep_inputs: bool = False) -> DataFrame:
     """All eight ``mc_1d_*`` columns; the helper columns are dropped unless ``keep_inputs``."""
     out = rolling_drift_volatility(log_returns(df), window=window)

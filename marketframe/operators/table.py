@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from marketframe.functions.columns import YEAR_ROWS
 from marketframe.operators.features import calendar_features, gap_features, technical_features
 from marketframe.operators.risk import risk_features
 from marketframe.schema import BAR_COLUMNS, FEATURE_COLUMNS, RISK_COLUMNS
 
 
-def feature_table(bars: DataFrame, with_risk: bool = True, risk_window: int = 252,
+def feature_table(bars: DataFrame, with_risk: bool = True, risk_window: int = YEAR_ROWS,
                   dt: float = 1 / 252, iterations: int = 1000, seed: int = 42) -> DataFrame:
     """Bars with every feature column, in the canonical column order.
 

@@ -10,7 +10,7 @@ Responses are read with ``readStream`` and processed per micro-batch in ``foreac
 3. each touched ticker's series is its stored history tail plus those new days, and the batch
    feature operators run on it; the new days' rows are written under the batch id.
 
-Window features look back at most 253 rows, so a tail of :data:`HISTORY_ROWS` stored bars before
+Window features look back at most a year and one row, so a tail of :data:`HISTORY_ROWS` stored bars before
 the earliest new day gives the same values as the whole history; stored bars after that day are
 kept too, so a late arrival is placed by its date.  A row recomputed by a later batch supersedes
 the earlier version, and :func:`latest` reads the newest version of every key, so the result
@@ -27,13 +27,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import YEAR_ROWS
 from marketframe.operators.reports import confidence_label, direction
 from marketframe.operators.strategy import THRESHOLD
 from marketframe.operators.table import feature_table
 from marketframe.schema import BAR_COLUMNS, MODEL_INPUTS
 from marketframe.sources.quotes import accepted_bars, parsed_responses, rejects
 
-HISTORY_ROWS = 260
+# The returns and gaps inside a year's frame look at rows before it.
+HISTORY_ROWS = YEAR_ROWS + 8
 ARRIVAL_COLUMNS = BAR_COLUMNS + ["resp_id", "received_at"]
 
 
