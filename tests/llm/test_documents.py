@@ -82,6 +82,20 @@ def test_shards_are_balanced_and_numbered(spark, rows):
     assert set(sizes) == set(range(5)) and max(sizes.values()) < 1.1 * min(sizes.values())
 
 
+def test_equal_texts_share_a_shard(spark):
+    # Made-up texts: 60 groups of copies, one of half a shard, and one of two and a half shards.
+    texts = [f"text {i} " + "word " * (i % 50) for i in range(11_000)]
+    texts += [f"copied {i} " + "word " * 40 for i in range(60) for _ in range(2 + i % 30)]
+    texts += ["half a shard of these " + "word " * 20] * 1500 + ["more than two shards of these " + "word " * 20] * 9000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, sizes = collections.defaultdict(set), collections.Counter()
+    for r in assign_shards(docs, shards=6).collect():
+        shards[texts[r["doc_id"]]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert {text[:4]: len(found) for text, found in shards.items() if len(found) > 1} == {"more": 3}
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_license_notices(spark):
     texts = ["Some words.\nReleased under the MIT License.\nMore.", "Licensed under CC BY-NC 4.0.", "He lost his driving licence.",
              "Read on. This work is licensed under the GNU General Public License, version 2.", None, "",
