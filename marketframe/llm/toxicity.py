@@ -1,8 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Only documents are labelled, so words get their labels first: a word form, or the first letters
-of one, that occurs in toxic documents far more often than chance allows marks its words there as
-toxic.  The field is trained on sentences of those words with two tags.  It sees a word as its
+of one, that occurs nearly only in toxic documents marks its words there as toxic.  A few documents
+are enough, so that words of a language with few toxic texts count too; the field's weights, which
+rare words move less, and the document curve decide how much.  The field is trained on sentences of those words with two tags.  It sees a word as its
 form and its first letters, so it also tags forms that no training document held.
 
 Scoring runs forward and backward over every sentence.  The words' marginals add up to the
@@ -33,6 +34,8 @@ TEXTS_AT_ONCE = 500
 TAGGED = 0.5
 REJECTED = 0.7
 STEPS = 80
+# Evidence a feature may lack to rule out chance among all features (natural logarithm).
+LENIENCE = 4
 _codes = np.arange(256)
 IS_LETTER = (_codes >= 128) | ((_codes | 32) >= ord("a")) & ((_codes | 32) <= ord("z"))
 IS_STOP = np.isin(_codes, list(b".!?\n"))
@@ -141,7 +144,7 @@ def amount(words: Words, chances: np.ndarray, texts: int) -> np.ndarray:
 
 
 def indicators(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Features found in toxic texts more often than chance allows among so many features."""
+    """Features found nearly only in toxic texts, and in enough of them that few are there by chance."""
     parts = []
     for start in range(0, len(texts), TEXTS_AT_ONCE):
         words = read_words(texts.slice(start, TEXTS_AT_ONCE))
@@ -153,7 +156,7 @@ def indicators(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     share, base = hits / count, np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
     with np.errstate(divide="ignore", invalid="ignore"):
         evidence = count * (np.nan_to_num(share * np.log(share / base)) + np.nan_to_num((1 - share) * np.log((1 - share) / (1 - base))))
-    return names[(share > 0.9) & (evidence > np.log(len(names) + 1) + 2)]
+    return names[(share > 0.9) & (evidence > np.log(len(names) + 1) - LENIENCE)]
 
 
 def _count(names: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -109,8 +109,11 @@ def test_license_notices(spark):
 def test_toxicity_on_documents_kept_from_training(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = score_corpus(spark, folder).join(labels, "doc_id").filter("held_out")
-    counts = collections.Counter((r["toxic"], r["predicted"]) for r in scored.collect())
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    scored = score_corpus(spark, folder).join(labels, "doc_id").join(languages, "doc_id").filter("held_out").collect()
+    counts = collections.Counter((r["toxic"], r["predicted"]) for r in scored)
+    found = collections.Counter((r["lang"], r["predicted"]) for r in scored if r["toxic"] == 1)
+    assert all(found[lang, 1] > found[lang, 0] for lang in ("de", "en", "es", "fr"))
     assert counts[1, 1] >= 0.75 * (counts[1, 0] + counts[1, 1])
     assert counts[0, 1] <= 0.02 * (counts[0, 0] + counts[0, 1])
     field = fit_corpus(spark, folder)
