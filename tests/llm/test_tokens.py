@@ -75,10 +75,14 @@ def linked(spark):
         (1, 3, "a", "add", '{ "x" : 1, "z": [] }', []), (1, 3, "a", "add", '{ "x" : 1, "z": [] }', []),
         (2, 1, "d", "add", "{}", ["e"]), (2, 2, "e", "sub", "no json", ["d"]), (2, 3, None, "add", None, None)],
         "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
-    results = spark.createDataFrame([("a", "3"), ("b", "4"), ("c", "5"), ("c", "5"), (None, "6")], "call_id string, content string")
+    results = spark.createDataFrame([(1, "a", "3"), (1, "b", "4"), (1, "c", "5"), (1, "c", "5"), (2, None, "6")],
+                                    "conv_id long, call_id string, content string")
     tools = spark.createDataFrame([("add", [("x", "integer", True), ("y", "integer", False)])],
                                   "name string, parameters array<struct<name:string,type:string,required:boolean>>")
-    return {r["call_id"]: r for r in link_tool_calls(calls, results, tools).collect()}
+    rows = link_tool_calls(calls, results, tools).collect()
+    assert [(r["conv_id"], r["call_id"], r["message"]) for r in rows if r["problems"] == ["result without a call"]] == [
+        (2, None, '{"result":"6"}')]
+    return {r["call_id"]: r for r in rows if r["problems"] != ["result without a call"]}
 
 
 def test_tool_calls(linked):
@@ -89,3 +93,17 @@ def test_tool_calls(linked):
         "e": ["arguments are no JSON object", "no result"], None: ["arguments are no JSON object", "no result"]}
     assert linked["c"]["message"] == '{"arguments":{"x":1,"y":2},"id":"c","name":"add","result":"5"}'
     assert json.loads(linked["e"]["message"])["arguments"] == {"arguments": "no json"}
+
+
+def test_every_result_is_kept_in_its_chat(spark):
+    # Made-up chats that both number their calls from 1.
+    calls = spark.createDataFrame([(1, 1, "call_1", "say", "{}", []), (2, 1, "call_1", "say", "{}", ["call_2"]), (2, 2, "call_2", "say", "{}", [])],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "call_1", "one"), (2, "call_1", "two"), (2, "call_1", "more"), (2, "call_2", "x"), (1, "call_2", "lost")],
+                                    "conv_id long, call_id string, content string")
+    tools = spark.createDataFrame([("say", [])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    got = [(r["conv_id"], r["position"], r["call_id"], json.loads(r["message"])["result"], r["problems"])
+           for r in link_tool_calls(calls, results, tools).collect()]
+    assert sorted(got, key=lambda r: (r[0], r[1] or 9)) == [
+        (1, 1, "call_1", "one", []), (1, None, "call_2", "lost", ["result without a call"]), (2, 1, "call_2", "x", []),
+        (2, 2, "call_1", "more", ["several results"]), (2, 3, "call_1", "two", ["several results"])]
