@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +26,14 @@ from marketframe.session import work_dir
 
 BLOCK_IDS = 1 << 16
 END_ID = 1
-WORDS_KEPT = 500_000
+WORDS_KEPT = 400_000
+LONGEST_KEPT = 64
+# Letters whose lower case and composed form are plain: A-Z, a-z and those of Latin-1.
+LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
+MARKS = b".,;:!?#$%&*+-=/()[]{}<>|@^_~"
+# Byte-level vocabularies write bytes that are no visible Latin-1 characters as characters from 256 on.
+_hidden = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(_hidden)}
 BLOCK_SCHEMA = ("part long, block int, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary")
 
 
@@ -66,8 +75,10 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 class WordTokenizer:
     """The tokenizers library behind a memory of words.
 
-    Only for vocabularies that drop white space before merging: there the ids of a text are those
-    of its words one after the other, and each different word needs encoding once.
+    Only for vocabularies that lower-case, drop white space and keep letters apart from marks before
+    merging.  There the ids of a text are those of its words one after the other, a word's closing
+    marks have ids of their own, and each different word needs merging once.  Words met lately stay
+    in memory: once ``WORDS_KEPT`` are new, those not met since the last such time are dropped.
     """
 
     def __init__(self, model: bytes):
@@ -76,25 +87,53 @@ class WordTokenizer:
         # Spark's tasks fill all cores already; more threads in each only wait for one another.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model.decode())
-        if any(len(self.ids(text)) != 2 for text in ("a a", " a\n\ta ")):
-            raise ValueError("white space has ids of its own in this vocabulary; words cannot be encoded apart")
-        self.words: dict[bytes, bytes] = {}
+        self.merges = self.tokenizer.model
+        for text, words in (("a a", "a a"), (" a\n\ta ", "a a"), ("A\u00c9b.,", "a\u00e9b .,"), ("\u00e9ts!?", "\u00e9ts !?")):
+            if self.ids(text) != [i for word in words.split() for i in self.ids(word)]:
+                raise ValueError("this vocabulary does not encode words and their marks apart")
+        self.words = WordMemory(self)
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def merged(self, letters: str) -> list[int]:
+        """Ids of lower-case letters, which need no cutting and go straight to the merges."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [token.id for token in self.merges.tokenize(letters)]
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each UTF-8 text, cut at ASCII white space."""
-        split = [text.split() for text in texts]
-        words = self.words
-        if len(words) > WORDS_KEPT:
-            words.clear()
-        new = list(set().union(*split).difference(words))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            words.update(zip(part, (np.array(e.ids, np.uint32).tobytes() for e in found)))
-        return [np.frombuffer(b"".join(map(words.__getitem__, s)), np.uint32) for s in split]
+        look = self.words.__getitem__
+        # Special tokens are written in lower case, so a text that may hold one is left as it is.
+        lower = (text if b"<|" in text else text.lower() for text in texts)
+        return [np.frombuffer(b"".join(map(look, text.split())), np.uint32) for text in lower]
+
+
+class WordMemory(dict):
+    """Ids by word, as bytes; a word that is not there is encoded when it is asked for."""
+
+    def __init__(self, tokenizer: WordTokenizer):
+        super().__init__()
+        self.tokenizer, self.earlier = tokenizer, {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            letters = word.rstrip(MARKS)
+            text = letters.decode()
+            if not LETTERS(text):
+                ids = array("I", self.tokenizer.ids(word.decode())).tobytes()
+            elif len(letters) == len(word) and text == (lower := text.lower()):
+                ids = array("I", self.tokenizer.merged(lower)).tobytes()
+            else:
+                ids = self[text.lower().encode()] + (self[word[len(letters):]] if len(letters) < len(word) else b"")
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:
+                self.earlier = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
