@@ -9,11 +9,13 @@ link:
   which a set has shingles, one holds exactly the same shingles in both.  Such a range is a
   *signature*, and classes that share one form a tile.
 * In each tile, all classes are first compared with one of them, which settles most groups of
-  copies.  Tiles that still hold several components are compared in full, in chunks: hashed
-  bitmaps bound the overlap of two sets from above by counting bits, and only pairs that pass are
-  decided by intersecting the sorted sets.
+  copies.  In tiles that still hold several components, each class is then compared with the
+  likeliest member of another component.  What is left is compared in full, in chunks.
+* Hashed bitmaps bound the overlap of two sets from above by counting bits, and only pairs that
+  pass are decided by intersecting the sorted sets.
 
-Components come from the links found; two classes already in one component need no comparison.
+Components come from the links found; two classes already in one component need no comparison.  No
+step writes more rows than its tiles have members, however many of those are alike.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.shingles import mix, shingle_sets
@@ -31,7 +33,9 @@ from marketframe.operators.density import connected_components
 from marketframe.session import checkpoint_root, work_dir
 
 PERCENT = 80
+# Bounds of a chunk of a tile: classes, and shingles of their sets.
 CHUNK_CLASSES = 256
+CHUNK_SHINGLES = 1 << 17
 CLASSES_KEPT = 1_000_000
 MARKS = 1 << 20
 # Four orders of the classes, so that a large group is compared with several of its members.
@@ -73,27 +77,41 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """A bit for each shingle's hash, four to eight bits a shingle."""
-    bits = 64 << max(0, len(shingles).bit_length() - 4)
-    row = np.zeros(bits, bool)
-    row[shingles & np.uint64(bits - 1)] = True
-    return np.packbits(row).tobytes()
+    """For each hash value, whether an odd number of shingles has it; one to two bits a shingle."""
+    bits = 64 << max(0, len(shingles).bit_length() - 6)
+    counts = np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits)
+    return np.packbits(counts & 1).tobytes()
 
 
 def alike(maps: list[np.ndarray]) -> np.ndarray:
     """Bitmaps folded to the length of the shortest, one a row."""
     width = min(len(m) for m in maps)
-    return np.stack([np.bitwise_or.reduce(m.reshape(-1, width), axis=0) for m in maps])
+    return np.stack([np.bitwise_xor.reduce(m.reshape(-1, width), axis=0) for m in maps])
 
 
-def may_link(size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which of the other sets can reach the Jaccard index with one set, by their bitmaps.
+def may_overlap(size: int, own: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The most that one set can have in common with each of the others, as a share of their union.
 
-    A bit that one set has and the other lacks stands for at least one shingle they do not share.
+    A bit that differs stands for at least one shingle that only one of the two sets has.
     """
-    overlap = np.minimum(size - np.bitwise_count(own & ~others).sum(axis=1, dtype=np.int64),
-                         sizes - np.bitwise_count(others & ~own).sum(axis=1, dtype=np.int64))
-    return 100 * overlap >= PERCENT * (size + sizes - overlap)
+    common = np.minimum(np.minimum(size, sizes), (size + sizes - np.bitwise_count(own ^ others).sum(axis=1, dtype=np.int64)) // 2)
+    return common / (size + sizes - common)
+
+
+def links_of(sets: list[np.ndarray], component: np.ndarray, split: int | None = None) -> Iterator[tuple[int, int]]:
+    """Pairs of similar sets that join all components which similar sets connect, and no more.
+
+    With ``split``, only sets before it are compared with those from it on.
+    """
+    sizes, maps = np.array([len(s) for s in sets]), alike([np.frombuffer(bitmap(s), np.uint64) for s in sets])
+    component = component.copy()
+    for i in range(len(sets) if split is None else split):
+        start = i + 1 if split is None else split
+        near = may_overlap(sizes[i], maps[i], sizes[start:], maps[start:]) >= PERCENT / 100 - 1e-9
+        for j in start + np.flatnonzero(near):
+            if component[i] != component[j] and similar(sets[i], sets[j]):
+                yield i, int(j)
+                component[component == component[j]] = component[i]
 
 
 def _text_classes(docs: DataFrame) -> DataFrame:
@@ -197,60 +215,122 @@ def _filter_pairs(pairs: DataFrame, contents: DataFrame, keep: Callable[[int, by
 
 def _bitmaps_pass(size_a: int, a: bytes, size_b: int, b: bytes) -> bool:
     maps = alike([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
-    return bool(may_link(size_a, maps[0], np.array([size_b]), maps[1:])[0])
+    return bool(may_overlap(size_a, maps[0], np.array([size_b]), maps[1:])[0] >= PERCENT / 100 - 1e-9)
 
 
 def _sets_pass(size_a: int, a: bytes, size_b: int, b: bytes) -> bool:
     return similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
 
 
+def _write_sets(docs: DataFrame, classes: DataFrame, named: DataFrame) -> DataFrame:
+    """The sets of the classes in ``named(class)``, read once from their texts."""
+    path = work_dir(docs.sparkSession, "shingles")
+    _read_sets(docs, classes.join(named.select("class").distinct(), "class")).write.option("compression", "uncompressed").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that are similar; only the sets of classes in them are read."""
     pairs = pairs.checkpoint()
-    named = pairs.select(F.explode(F.array("src", "dst")).alias("class")).distinct()
-    path = work_dir(docs.sparkSession, "shingles")
-    _read_sets(docs, classes.join(named, "class")).write.option("compression", "uncompressed").parquet(path)
-    return _filter_pairs(pairs, docs.sparkSession.read.parquet(path), _sets_pass).checkpoint()
+    sets = _write_sets(docs, classes, pairs.select(F.explode(F.array("src", "dst")).alias("class")))
+    return _filter_pairs(pairs, sets, _sets_pass).checkpoint()
 
 
-def _open_tiles(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles of three classes or more in several components, one of those with equal members."""
-    rows = (shared.select("tile", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
-            .withColumn("component", F.coalesce("root", "class")).drop("root"))
-    tiles = (rows.groupBy("tile").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"),
-                                      F.max("component").alias("high"), F.sum(F.xxhash64("class") % (1 << 40)).alias("who"))
-             .filter("members > 2 and low < high"))
-    chosen = tiles.groupBy("members", "who").agg(F.min("tile").alias("tile"))
-    return rows.join(chosen.select("tile", F.ceil(F.col("members") / CHUNK_CLASSES).alias("chunks")), "tile")
+def _different_groups(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """The groups of ``rows(class, upper)`` by ``keys`` that differ in their members, with ``more`` aggregates of each."""
+    name = F.xxhash64("class", "upper")
+    members = {"members": F.count(F.lit(1)), "first": F.min("class"), "last": F.max("class"), "who": F.sum(name % (1 << 40)), "mixed": F.bit_xor(name)}
+    groups = rows.groupBy(*keys).agg(*[c.alias(k) for k, c in members.items()], *more)
+    found = groups.drop(*keys).columns
+    return groups.groupBy(*found).agg(F.min(F.struct(*keys)).alias("group")).select("group.*", *found)
 
 
-def _compare_tiles(rows: DataFrame, maps: DataFrame) -> DataFrame:
-    """Pairs of classes in different components of a tile that may link, found chunk by chunk."""
-    chunk = F.pmod(F.xxhash64("class"), F.col("chunks"))
+def _open_tiles(shared: DataFrame, maps: DataFrame, links: DataFrame) -> DataFrame:
+    """``tile``, ``class``, ``component`` and ``chunks`` of tiles of three classes or more in several components."""
+    roots = connected_components(links).withColumnRenamed("node", "class")
+    members = maps.select("class", "size").join(roots, "class", "left").select("class", "size", F.coalesce("root", "class").alias("component"))
+    rows = shared.select("tile", "class").join(members, "class")
+    tiles = _different_groups(rows.withColumn("upper", F.lit(False)), ["tile"], F.min("component").alias("low"),
+                              F.max("component").alias("high"), F.sum("size").alias("shingles")).filter("members > 2 and low < high")
+    chunks = F.greatest(F.ceil(F.col("members") / CHUNK_CLASSES), F.ceil(F.col("shingles") / CHUNK_SHINGLES))
+    return rows.drop("size").join(tiles.select("tile", chunks.alias("chunks")), "tile").checkpoint()
+
+
+def _chunk_pairs(tiles: DataFrame) -> DataFrame:
+    """The members of open tiles, once for each chunk that their own one meets.
+
+    ``tile``, ``low`` and ``high`` name the pair of chunks, and ``upper`` tells members of the second.
+    """
     others = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    placed = (rows.withColumn("chunk", chunk).withColumn("other", F.explode(others))
-              .withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other"))
-              .join(maps, "class"))
-    upper = (F.col("low") < F.col("high")) & (F.col("chunk") == F.col("high"))
-    members = F.array_sort(F.collect_list(F.struct(upper.alias("upper"), "class", "component", "size", "content")))
-    groups = placed.groupBy("tile", "low", "high").agg(members.alias("members"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (tiles.withColumn("chunk", F.pmod(F.xxhash64("class"), F.col("chunks"))).withColumn("other", F.explode(others))
+            .withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other"))
+            .withColumn("upper", (F.col("low") < F.col("high")) & (F.col("chunk") == F.col("high")))
+            .select("tile", "low", "high", "upper", "class", "component"))
+
+
+def _compare_tiles(rows: DataFrame, contents: DataFrame, schema: str,
+                   compare: Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes], int | None], Iterator[dict]]) -> DataFrame:
+    """Apply ``compare`` to each pair of chunks: names, components, sizes and contents, and where the second starts."""
+    members = F.array_sort(F.collect_list(F.struct("upper", "class", "component", "size", "content")))
+    groups = rows.join(contents, "class").groupBy("tile", "low", "high").agg(members.alias("members"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, tile in zip(*(batch.column(c) for c in ("low", "high", "members"))):
-                values = tile.values
+            for tile, low, high, group in zip(*(batch.column(c) for c in ("tile", "low", "high", "members"))):
+                values = group.values
                 names, component, sizes = (values.field(c).to_numpy() for c in ("class", "component", "size"))
-                maps = alike([np.frombuffer(m.as_buffer(), np.uint64) for m in values.field("content")])
-                split = int(np.count_nonzero(~values.field("upper").to_numpy(zero_copy_only=False)))
-                one_chunk = low == high
-                for i in range(split):
-                    rest = slice(i + 1 if one_chunk else split, None)
-                    near = may_link(sizes[i], maps[i], sizes[rest], maps[rest]) & (component[rest] != component[i])
-                    if near.any():
-                        found = names[rest][near]
-                        yield pa.record_batch({"src": np.minimum(found, names[i]), "dst": np.maximum(found, names[i])})
-
-    return groups.select("low", "high", "members").mapInArrow(compare, "src long, dst long").distinct()
+                split = None if low == high else int(np.count_nonzero(~values.field("upper").to_numpy(zero_copy_only=False)))
+                for found in compare(names, component, sizes, values.field("content").to_pylist(), split):
+                    place = {"tile": tile.as_py(), "low": low.as_py(), "high": high.as_py()}
+                    size = len(next(iter(found.values())))
+                    yield pa.record_batch(found if "src" in found else {**{k: np.full(size, v) for k, v in place.items()}, **found})
+
+    return groups.select("tile", "low", "high", "members").mapInArrow(run, schema)
+
+
+def _near_components(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes],
+                     split: int | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each set, those of other components that its bitmap may link it with, and how well they may overlap."""
+    maps = alike([np.frombuffer(m, np.uint64) for m in contents])
+    for i in range(len(names) if split is None else split):
+        start = i + 1 if split is None else split
+        share = may_overlap(sizes[i], maps[i], sizes[start:], maps[start:])
+        near = np.flatnonzero((share >= PERCENT / 100 - 1e-9) & (component[start:] != component[i]))
+        if len(near):
+            yield i, start + near, share[near]
+
+
+def _likeliest(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None) -> Iterator[dict]:
+    """One pair for each class that may link: with the member of another component it may overlap most."""
+    best = np.zeros(len(names))
+    partner = np.zeros(len(names), np.int64)
+    for i, near, share in _near_components(names, component, sizes, contents, split):
+        better = share > best[near]
+        best[near[better]], partner[near[better]] = share[better], i
+        if share.max() > best[i]:
+            best[i], partner[i] = share.max(), near[share.argmax()]
+    found = np.flatnonzero(best)
+    if len(found):
+        a, b = names[found], names[partner[found]]
+        yield {"src": np.minimum(a, b), "dst": np.maximum(a, b)}
+
+
+def _undecided(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None) -> Iterator[dict]:
+    """The classes that may link with another component."""
+    marked = np.zeros(len(names), bool)
+    for i, near, _ in _near_components(names, component, sizes, contents, split):
+        marked[i] = marked[near] = True
+    if marked.any():
+        upper = np.arange(len(names)) >= (len(names) if split is None else split)
+        yield {"upper": upper[marked], "class": names[marked], "component": component[marked]}
+
+
+def _decide(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None) -> Iterator[dict]:
+    """The links that join the components of a pair of chunks, from the sets themselves."""
+    pairs = np.array(list(links_of([np.frombuffer(s, np.uint64) for s in contents], component, split)), np.int64).reshape(-1, 2)
+    if len(pairs):
+        a, b = names[pairs[:, 0]], names[pairs[:, 1]]
+        yield {"src": np.minimum(a, b), "dst": np.maximum(a, b)}
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -271,8 +351,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     stars = shared.filter(F.col("class") != F.col("centre")).select(
         F.least("class", "centre").alias("src"), F.greatest("class", "centre").alias("dst")).distinct()
     links = _links(source, classes, _filter_pairs(stars, maps, _bitmaps_pass))
-    more = _links(source, classes, _compare_tiles(_open_tiles(shared, connected_components(links)), maps))
-    roots = connected_components(links.union(more)).select(F.col("node").alias("class"), "root")
+    tiles = _open_tiles(shared, maps, links)
+    # A quarter of the tiles settles most large groups; the full comparison then takes those still open.
+    some = _chunk_pairs(tiles.filter("tile & 3 = 0"))
+    links = links.union(_links(source, classes, _compare_tiles(some, maps, "src long, dst long", _likeliest).distinct()))
+    place = ["tile", "low", "high"]
+    rest = _compare_tiles(_chunk_pairs(_open_tiles(tiles, maps, links)), maps, "tile long, low long, high long, upper boolean, class long, component long",
+                          _undecided).checkpoint()
+    rest = rest.join(_different_groups(rest, place).select(place), place)
+    links = links.union(_compare_tiles(rest, _write_sets(source, classes, rest), "src long, dst long", _decide))
+    roots = connected_components(links).select(F.col("node").alias("class"), "root")
     # Components are named by a class; their smallest document names them in the result.
     grouped = classes.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -51,6 +51,20 @@ def test_similar_documents_match_all_pairs(spark, rows):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_of_pairs(rows)
 
 
+def test_large_group_of_near_copies_equals_all_pairs(spark):
+    # Copies lie just above or below the limit from one another, so no single one links them all.
+    rng, texts = np.random.default_rng(5), []
+    base = rng.integers(0, 1 << 30, 120).tolist()
+    for _ in range(700):
+        words = list(base)
+        for at in rng.integers(0, 120, rng.integers(1, 6)):
+            words[at] = int(rng.integers(0, 1 << 30))
+        texts.append(" ".join(map(str, words)))
+    rows = [(i, t, None, 1, "x") for i, t in enumerate(texts)]
+    got = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_of_pairs(rows)
+
+
 def test_mix_meets_its_targets(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     got = mix_sources(docs).collect()
