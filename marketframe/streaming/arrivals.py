@@ -4,9 +4,9 @@ Responses are read with ``readStream`` and processed per micro-batch in ``foreac
 
 1. the batch's responses are parsed; rejects and accepted bars are written to folders named by
    the batch id, so a batch replayed after a restart overwrites its own output;
-2. for the tickers the batch touched, the winning response per ``(ticker, date)`` is taken over
-   all accepted bars so far (latest received wins), and days that already have a stored bar are
-   dropped (stored bars win);
+2. the accepted bars join the stream's state, which holds the winning response per ``(ticker, date)``
+   (latest received wins) and is read for the batch's tickers only; days that already have a stored
+   bar are dropped (stored bars win);
 3. each touched ticker's series is its stored history tail plus those new days, and the batch
    feature operators run on it; the new days' rows are written under the batch id.
 
@@ -32,11 +32,12 @@ from marketframe.operators.reports import confidence_label, direction
 from marketframe.operators.strategy import THRESHOLD
 from marketframe.operators.table import feature_table
 from marketframe.schema import BAR_COLUMNS, MODEL_INPUTS
-from marketframe.sources.quotes import accepted_bars, parsed_responses, rejects
+from marketframe.session import checkpoint_root
+from marketframe.sources.quotes import parsed_responses, rejects
+from marketframe.streaming.state import ARRIVAL_COLUMNS, merge_arrivals
 
 # The returns and gaps inside a year's frame look at rows before it.
 HISTORY_ROWS = YEAR_ROWS + 8
-ARRIVAL_COLUMNS = BAR_COLUMNS + ["resp_id", "received_at"]
 
 
 def _batch_path(root: str, name: str, batch_id: int) -> str:
@@ -74,11 +75,12 @@ def run_arrival_stream(spark: SparkSession, quotes_path: str, quote_schema, stor
                        max_files_per_trigger: int | None = None, threshold: float = THRESHOLD) -> None:
     """Process every response file available under ``quotes_path`` and stop.
 
-    ``stored`` is the stored bars table.  Writes ``rejects``, ``arrivals`` and ``features`` (and
+    ``stored`` is the stored bars table.  Writes ``rejects``, ``arrivals``, ``features`` and ``state`` (and
     ``prediction_log`` when ``score`` adds ``prediction`` and ``probability_up`` to feature rows) under
     ``root``, one folder per batch id.  The query's checkpoint lives in ``root/checkpoint``, so a
     rerun with the same root resumes after the last finished batch.
     """
+    checkpoint_root(spark)
     reader = spark.readStream.schema(quote_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -89,9 +91,7 @@ def run_arrival_stream(spark: SparkSession, quotes_path: str, quote_schema, stor
         rejects(parsed).write.mode("overwrite").parquet(_batch_path(root, "rejects", batch_id))
         good = parsed.filter(F.col("reason").isNull()).select(*ARRIVAL_COLUMNS)
         good.write.mode("overwrite").parquet(_batch_path(root, "arrivals", batch_id))
-        touched = spark.read.parquet(_batch_path(root, "arrivals", batch_id)).select("ticker").distinct()
-        so_far = spark.read.parquet(os.path.join(root, "arrivals")).filter(F.col("batch_id") <= batch_id)
-        winners = accepted_bars(so_far.join(touched, "ticker", "left_semi").withColumn("reason", F.lit(None)))
+        winners = merge_arrivals(spark.read.parquet(_batch_path(root, "arrivals", batch_id)), os.path.join(root, "state"), batch_id)
         feats = new_day_features(stored, winners)
         out = feats.select("ticker", "date", *MODEL_INPUTS, "close", "resp_id", "received_at")
         out.write.mode("overwrite").parquet(_batch_path(root, "features", batch_id))
