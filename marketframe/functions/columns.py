@@ -94,31 +94,33 @@ def with_trailing_moments(df: DataFrame, x: str, n: int, prefix: str, lag_end: i
                           ticker: str = "ticker", date: str = "date") -> DataFrame:
     """Add ``{prefix}_n``, ``{prefix}_mean`` and ``{prefix}_var`` (sample) of ``x`` over a trailing frame.
 
-    The frame is the ``n`` rows ending ``lag_end`` rows before the current one, NULL values
-    skipped.  Running totals of count, sum and sum of squares make each row O(1): the frame's
-    totals are the difference of two running totals, instead of re-aggregating ``n`` rows per row.
+    The frame is the ``n`` rows ending ``lag_end`` rows before the current one, NULL values skipped.
+    As for :func:`with_trailing_extremes`, it is the end of one aligned block of ``n`` rows and the
+    start of the next, so each row costs O(1).  Count, mean and squared deviations of both parts are
+    merged.  Nothing is subtracted from a longer total, so one large value costs later frames no digits.
     """
     w = series_window(ticker, date)
-    run = cumulative(w)
-    v = F.col(x)
-    out = df.withColumns({
-        "__c": F.count(v).over(run),
-        "__s1": F.coalesce(F.sum(v).over(run), F.lit(0.0)),
-        "__s2": F.coalesce(F.sum(v * v).over(run), F.lit(0.0)),
-    })
-
-    def frame(c):
-        end = F.lag(c, lag_end).over(w) if lag_end else F.col(c)
-        start = F.coalesce(F.lag(c, lag_end + n).over(w), F.lit(0))
-        return end - start
-
-    out = out.withColumns({f"{prefix}_n": frame("__c"), "__f1": frame("__s1"), "__f2": frame("__s2")})
-    cnt = F.col(f"{prefix}_n")
-    mean = F.col("__f1") / cnt
-    var = F.when(cnt >= 2, (F.col("__f2") - F.col("__f1") * F.col("__f1") / cnt) / (cnt - 1))
-    out = out.withColumns({f"{prefix}_mean": F.when(cnt > 0, mean),
-                           f"{prefix}_var": F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0))})
-    return out.drop("__c", "__s1", "__s2", "__f1", "__f2")
+    out = df.withColumn("__row", F.row_number().over(w) - 1).withColumn("__blk", F.floor(F.col("__row") / F.lit(n)))
+    block = Window.partitionBy(ticker, "__blk")
+    moments = {}
+    for part, order in (("pre", F.col(date)), ("suf", F.col(date).desc())):
+        run = cumulative(block.orderBy(order))
+        count = F.count(x).over(run)
+        moments[f"__{part}"] = F.struct(count.alias("n"), F.coalesce(F.avg(x).over(run), F.lit(0.0)).alias("mean"),
+                                        F.coalesce(F.var_pop(x).over(run) * count, F.lit(0.0)).alias("squares"))
+    out = out.withColumns(moments)
+    end = F.lag("__pre", lag_end).over(w) if lag_end else F.col("__pre")
+    out = out.withColumns({"__b": end, "__a": F.lag("__suf", lag_end + n - 1).over(w)})
+    # A frame that is exactly one block has no earlier part, and neither has one that starts before row 1.
+    two = F.col("__a").isNotNull() & ((F.col("__row") - lag_end) % n != n - 1)
+    a, b = ({k: F.col(f"{part}.{k}") for k in ("n", "mean", "squares")} for part in ("__a", "__b"))
+    cnt = b["n"] + F.when(two, a["n"]).otherwise(F.lit(0))
+    share = F.when(two & (cnt > 0), a["n"] / cnt).otherwise(F.lit(0.0))
+    apart = F.when(two, a["mean"] - b["mean"]).otherwise(F.lit(0.0))
+    squares = b["squares"] + F.when(two, a["squares"]).otherwise(F.lit(0.0)) + apart * apart * share * b["n"]
+    out = out.withColumns({f"{prefix}_n": cnt, f"{prefix}_mean": F.when(cnt > 0, b["mean"] + apart * share),
+                           f"{prefix}_var": F.when(cnt >= 2, squares / (cnt - 1))})
+    return out.drop("__row", "__blk", "__pre", "__suf", "__a", "__b")
 
 
 def with_trailing_extremes(df: DataFrame, specs, n: int, ticker: str = "ticker", date: str = "date") -> DataFrame:

@@ -146,11 +146,15 @@ def model_metadata(spark: SparkSession, report: DataFrame, inputs, trained_at, c
         "depth", "n_leaves", "train_accuracy", "test_accuracy", "cv_mean", "cv_std")
 
 
-def save_models(nodes: DataFrame, metadata: DataFrame, path: str) -> None:
-    """Store trees (node table) and their metadata by ticker; other tickers keep their models."""
-    write_by_ticker(nodes.select(*[f.name for f in NODE_SCHEMA.fields]), os.path.join(path, "nodes"))
+def save_models(nodes: DataFrame, metadata: DataFrame, path: str, covered: DataFrame | None = None) -> None:
+    """Store trees (node table) and their metadata by ticker; other tickers keep their models.
+
+    ``covered`` names all tickers of the training run.  One that could not be trained this time
+    loses its earlier model.
+    """
+    write_by_ticker(nodes.select(*[f.name for f in NODE_SCHEMA.fields]), os.path.join(path, "nodes"), covered=covered)
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in METADATA_SCHEMA.fields]
-    write_by_ticker(metadata.select(*typed), os.path.join(path, "metadata"))
+    write_by_ticker(metadata.select(*typed), os.path.join(path, "metadata"), covered=covered)
 
 
 def load_models(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -65,7 +65,7 @@ def _train_and_store(spark, feats, layout, with_risk=True, validate=True):
     nodes, report, _ = training.train_by_ticker(feats, inputs)
     cv = training.cross_validate(feats, inputs) if validate else None
     meta = training.model_metadata(spark, report, inputs, _run_stamp(), cv)
-    training.save_models(nodes, meta, layout.models)
+    training.save_models(nodes, meta, layout.models, covered=report)
     return report, cv
 
 

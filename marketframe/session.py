@@ -16,7 +16,8 @@ def build_session(app_name: str = "marketframe", master: str | None = None,
     """A session with the settings the operators assume.
 
     Adaptive execution re-plans joins and coalesces small shuffles at run time, and the
-    session time zone is UTC because every timestamp in the data is UTC.
+    session time zone is UTC because every timestamp in the data is UTC.  The folder for
+    checkpoints is set up as :func:`checkpoint_root` says, where one is known.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,7 +31,10 @@ def build_session(app_name: str = "marketframe", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local") or spark.sparkContext.getConf().get(CHECKPOINT_KEY):
+        checkpoint_root(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -117,19 +117,29 @@ def read_bars_csv(spark: SparkSession, path: str, names: dict[str, str] | None =
     ``names`` maps further column names to the canonical ones, such as ``{"day": "date"}``.  Every
     file starts with a header, and each line is read by the header of its own file.  A file that
     lacks a required column fails the read, naming the file and all columns it lacks.  Returns the
-    columns of landed lines, for :func:`checked_lines` or :func:`bars_from_landed`.
+    columns of landed lines, for :func:`checked_lines` or :func:`bars_from_landed`.  Cells may be
+    quoted; one that holds no number where a number belongs, such as ``"1,010"``, is read as NULL, so
+    a line without a usable price is set aside.
     """
     known = {c: c for c in RAW_BAR_COLUMNS if c not in ("file_name", "line_no")} | (names or {})
     wanted = list(dict.fromkeys(known.values()))
     text = spark.read.text(path)
-    cells = F.transform(F.split("value", ","), lambda c: F.regexp_replace(c, r'^[\s"\ufeff]+|[\s"]+$', ""))
+    value = F.regexp_replace("value", "^\ufeff", "")
+    names_in = F.array(*[F.lit(n) for n in known])
+    # No cell beyond the widest header is ever asked for.
+    plain = F.transform(F.split(value, ","), lambda c: F.regexp_replace(c, r'^[\s"]+|[\s"]+$', ""))
+    width = text.agg(F.max(F.when(F.arrays_overlap(plain, names_in), F.size(plain)))).first()[0] or 1
+    columns = [f"c{i}" for i in range(width)]
+    parsed = F.from_csv(value, ", ".join(f"{c} string" for c in columns),
+                        {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"})
+    cells = F.array(*[parsed[c] for c in columns])
     place = Window.partitionBy("file_name").orderBy("block", "row")
     lines = text.select(F.col("_metadata.file_path").alias("file_name"), cells.alias("cells"),
                         F.col("_metadata.file_block_start").alias("block"),
                         F.monotonically_increasing_id().alias("row"))
     lines = lines.withColumn("line_no", F.row_number().over(place) - 1)
     # A cell of a data line is a date or a number, so a line that holds a column name is a header.
-    is_header = F.arrays_overlap("cells", F.array(*[F.lit(n) for n in known]))
+    is_header = F.coalesce(F.arrays_overlap("cells", names_in), F.lit(False))
     places = [F.greatest(*[F.array_position("cells", n) for n in known if known[n] == c], F.lit(0)).alias(c)
               for c in wanted]
     headers = (lines.groupBy("file_name").agg(F.max(F.when(is_header, F.col("cells"))).alias("cells"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.functions.calendar import previous_weekday
+from marketframe.functions.columns import is_finite
 from marketframe.schema import QUOTE_COLUMNS, require_columns
 
 PRICE_FIELDS = ["open", "high", "low", "close"]
@@ -45,7 +46,7 @@ def parsed_responses(quotes: DataFrame) -> DataFrame:
     malformed = F.col("t").isNull() | F.col("t._corrupt").isNotNull() | F.col("not_json")
     prices_ok = F.col("v._corrupt").isNull()
     for f in PRICE_FIELDS:
-        prices_ok = prices_ok & F.col(f"v.{f}").isNotNull() & ~F.isnan(F.col(f"v.{f}"))
+        prices_ok = prices_ok & is_finite(f"v.{f}")
     stale = F.col("t.from").isNotNull() & (F.col("t.from") != F.date_format("date", "yyyy-MM-dd"))
     reason = (F.when(malformed, F.lit(REJECT_MALFORMED))
               .when(F.coalesce(F.col("t.status"), F.lit("")) != "OK", F.lit(REJECT_STATUS))

@@ -39,10 +39,10 @@ def test_made_up_bodies(spark):
 def test_strict_response_bodies(spark):
     # Made-up responses: only the first body is valid JSON with numbers for prices.
     body = '{"status":"OK","from":"2024-01-02","symbol":"AB","open":1.5,"high":2,"low":1,"close":%s,"volume":5}'
-    payloads = [body % "1.5", body % "NaN", body % '"NaN"', body % "1.5" + " and more"]
+    payloads = [body % "1.5", body % "NaN", body % '"NaN"', body % "1.5" + " and more", body % "1e999"]
     rows = [(i, "\tab \n", "2024-01-02", "2024-01-03 00:00:00", 200, p) for i, p in enumerate(payloads)]
     quotes = spark.createDataFrame(rows, "resp_id long, ticker string, d string, r string, http_status int, payload string")
     quotes = quotes.selectExpr("resp_id", "ticker", "date(d) bar_date", "timestamp(r) requested_at", "timestamp(r) received_at",
                                "http_status", "payload")
     got = {r["resp_id"]: (r["ticker"], r["reason"] is None) for r in parsed_responses(quotes).collect()}
-    assert got == {0: ("AB", True), 1: ("AB", False), 2: ("AB", False), 3: ("AB", False)}
+    assert got == {0: ("AB", True), 1: ("AB", False), 2: ("AB", False), 3: ("AB", False), 4: ("AB", False)}

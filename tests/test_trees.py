@@ -120,3 +120,9 @@ def test_saving_some_tickers_keeps_the_models_of_others(spark):
     nodes, meta = training.load_models(spark, path)
     assert {(r["ticker"], r["n_rows"]) for r in nodes.collect()} == {("AA", 20), ("BB", 10)}
     assert {(r["ticker"], json.loads(r["params"])["max_depth"]) for r in meta.collect()} == {("AA", 20), ("BB", 10)}
+    # BB can no longer be trained, so its earlier model goes.
+    report = spark.createDataFrame([("AA", "trained", 0, 1, 0.6, 0.5), ("BB", "skipped", None, None, None, None)], training.REPORT_SCHEMA)
+    meta = training.model_metadata(spark, report, ["rsi"], "2024-01-03 00:00:00")
+    training.save_models(nodes.filter("ticker = 'AA'").checkpoint(), meta, path, covered=report)
+    nodes, meta = training.load_models(spark, path)
+    assert [r["ticker"] for r in nodes.collect()] == [r["ticker"] for r in meta.collect()] == ["AA"]
