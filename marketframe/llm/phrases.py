@@ -33,7 +33,9 @@ LEAST = 10
 TOP = 2000
 COVERED_PERCENT = 50
 SCALE = 1_000_000
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
+# Larger pieces of text share more of their trees.
+TREE_BYTES = 4 << 20
 MARKS = 1 << 20
 IS_STOP = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 IS_WORD = ~(IS_STOP | np.isin(np.arange(256), list(b" \t")))
@@ -107,7 +109,7 @@ def unpack_tree(tree: bytes, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray
 
 def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array]]:
     """Each language's name, salt and texts, in pieces of bounded size."""
-    for batch in text_chunks(batches):
+    for batch in text_chunks(batches, limit=TREE_BYTES):
         parts = batch.column("part").dictionary_encode()
         codes = parts.indices.to_numpy()
         for code, part in enumerate(parts.dictionary.to_pylist()):

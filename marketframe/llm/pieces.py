@@ -29,9 +29,9 @@ from marketframe.llm.tables import load, tokenizer_bytes
 SPACE = "▁"
 WORD = re.compile(" *[^ \n]+| +|\n")
 # Bounds on what an encoder remembers; beyond them it starts afresh.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 250_000
 LONGEST_KEPT = 64
-PAIRS_KEPT = 1_000_000
+PAIRS_KEPT = 500_000
 
 
 class PieceCodec:

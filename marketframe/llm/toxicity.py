@@ -31,6 +31,8 @@ LONGEST_BYTES = 20_000
 PREFIXES = (4, 5, 6)
 LONGEST_SENTENCE = 64
 TEXTS_AT_ONCE = 500
+# Words take about 27 times the space of their text while it is scored.
+BYTES_AT_ONCE = 1 << 20
 TAGGED = 0.5
 REJECTED = 0.7
 STEPS = 80
@@ -275,7 +277,7 @@ def score_documents(docs: DataFrame, field: Field) -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, limit=BYTES_AT_ONCE):
             texts = batch.column("text")
             words = read_words(texts)
             chances = shared.value.tag(words)
