@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.shingles import mix, shingle_sets
@@ -236,22 +236,18 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     return _filter_pairs(pairs, sets, _sets_pass).checkpoint()
 
 
-def _different_groups(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
-    """The groups of ``rows(class, upper)`` by ``keys`` that differ in their members, with ``more`` aggregates of each."""
-    name = F.xxhash64("class", "upper")
-    members = {"members": F.count(F.lit(1)), "first": F.min("class"), "last": F.max("class"), "who": F.sum(name % (1 << 40)), "mixed": F.bit_xor(name)}
-    groups = rows.groupBy(*keys).agg(*[c.alias(k) for k, c in members.items()], *more)
-    found = groups.drop(*keys).columns
-    return groups.groupBy(*found).agg(F.min(F.struct(*keys)).alias("group")).select("group.*", *found)
-
-
 def _open_tiles(shared: DataFrame, maps: DataFrame, links: DataFrame) -> DataFrame:
     """``tile``, ``class``, ``component`` and ``chunks`` of tiles of three classes or more in several components."""
     roots = connected_components(links).withColumnRenamed("node", "class")
     members = maps.select("class", "size").join(roots, "class", "left").select("class", "size", F.coalesce("root", "class").alias("component"))
     rows = shared.select("tile", "class").join(members, "class")
-    tiles = _different_groups(rows.withColumn("upper", F.lit(False)), ["tile"], F.min("component").alias("low"),
-                              F.max("component").alias("high"), F.sum("size").alias("shingles")).filter("members > 2 and low < high")
+    name = F.xxhash64("class")
+    tiles = (rows.groupBy("tile").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.sum("size").alias("shingles"), F.min("class").alias("first"), F.max("class").alias("last"),
+                                      F.sum(name % (1 << 40)).alias("who"), F.bit_xor(name).alias("mixed"))
+             .filter("members > 2 and low < high"))
+    # Of tiles with equal members, one is enough.
+    tiles = tiles.groupBy("members", "shingles", "first", "last", "who", "mixed").agg(F.min("tile").alias("tile"))
     chunks = F.greatest(F.ceil(F.col("members") / CHUNK_CLASSES), F.ceil(F.col("shingles") / CHUNK_SHINGLES))
     return rows.drop("size").join(tiles.select("tile", chunks.alias("chunks")), "tile").checkpoint()
 
@@ -269,9 +265,15 @@ def _chunk_pairs(tiles: DataFrame) -> DataFrame:
 
 
 def _compare_tiles(rows: DataFrame, contents: DataFrame, schema: str,
-                   compare: Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes], int | None], Iterator[dict]]) -> DataFrame:
-    """Apply ``compare`` to each pair of chunks: names, components, sizes and contents, and where the second starts."""
-    members = F.array_sort(F.collect_list(F.struct("upper", "class", "component", "size", "content")))
+                   compare: Callable[[np.ndarray, np.ndarray, np.ndarray, list[bytes], int | None, pa.Array, int], Iterator[dict]]) -> DataFrame:
+    """Apply ``compare`` to each pair of chunks.
+
+    It gets the members' names, components, sizes and contents, where those of the second chunk start,
+    the open tiles of each member and the tile at hand.
+    """
+    members = F.array_sort(F.collect_list(F.struct("upper", "class", "component", "size", "content", "tiles")))
+    if "tiles" not in contents.columns:
+        contents = contents.withColumn("tiles", F.lit(None).cast("array<long>"))
     groups = rows.join(contents, "class").groupBy("tile", "low", "high").agg(members.alias("members"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +282,7 @@ def _compare_tiles(rows: DataFrame, contents: DataFrame, schema: str,
                 values = group.values
                 names, component, sizes = (values.field(c).to_numpy() for c in ("class", "component", "size"))
                 split = None if low == high else int(np.count_nonzero(~values.field("upper").to_numpy(zero_copy_only=False)))
-                for found in compare(names, component, sizes, values.field("content").to_pylist(), split):
+                for found in compare(names, component, sizes, values.field("content").to_pylist(), split, values.field("tiles"), tile.as_py()):
                     place = {"tile": tile.as_py(), "low": low.as_py(), "high": high.as_py()}
                     size = len(next(iter(found.values())))
                     yield pa.record_batch(found if "src" in found else {**{k: np.full(size, v) for k, v in place.items()}, **found})
@@ -300,7 +302,7 @@ def _near_components(names: np.ndarray, component: np.ndarray, sizes: np.ndarray
             yield i, start + near, share[near]
 
 
-def _likeliest(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None) -> Iterator[dict]:
+def _likeliest(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None, *_: object) -> Iterator[dict]:
     """One pair for each class that may link: with the member of another component it may overlap most."""
     best = np.zeros(len(names))
     partner = np.zeros(len(names), np.int64)
@@ -315,17 +317,27 @@ def _likeliest(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, cont
         yield {"src": np.minimum(a, b), "dst": np.maximum(a, b)}
 
 
-def _undecided(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None) -> Iterator[dict]:
-    """The classes that may link with another component."""
+def _undecided(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None,
+               tiles: pa.Array, tile: int) -> Iterator[dict]:
+    """The classes that may link with another component and share no earlier tile with that partner.
+
+    Near copies share many tiles; the first of them alone answers for a pair.
+    """
     marked = np.zeros(len(names), bool)
+    owner, every = tiles.value_parent_indices().to_numpy(), tiles.flatten().to_numpy()
+    owner, every = owner[every < tile], every[every < tile]
     for i, near, _ in _near_components(names, component, sizes, contents, split):
-        marked[i] = marked[near] = True
+        met = np.zeros(len(names), bool)
+        met[owner[np.isin(every, every[owner == i])]] = True
+        first = near[~met[near]]
+        if len(first):
+            marked[i] = marked[first] = True
     if marked.any():
         upper = np.arange(len(names)) >= (len(names) if split is None else split)
         yield {"upper": upper[marked], "class": names[marked], "component": component[marked]}
 
 
-def _decide(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None) -> Iterator[dict]:
+def _decide(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, contents: list[bytes], split: int | None, *_: object) -> Iterator[dict]:
     """The links that join the components of a pair of chunks, from the sets themselves."""
     pairs = np.array(list(links_of([np.frombuffer(s, np.uint64) for s in contents], component, split)), np.int64).reshape(-1, 2)
     if len(pairs):
@@ -355,10 +367,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # A quarter of the tiles settles most large groups; the full comparison then takes those still open.
     some = _chunk_pairs(tiles.filter("tile & 3 = 0"))
     links = links.union(_links(source, classes, _compare_tiles(some, maps, "src long, dst long", _likeliest).distinct()))
-    place = ["tile", "low", "high"]
-    rest = _compare_tiles(_chunk_pairs(_open_tiles(tiles, maps, links)), maps, "tile long, low long, high long, upper boolean, class long, component long",
+    tiles = _open_tiles(tiles, maps, links)
+    listed = maps.join(tiles.groupBy("class").agg(F.collect_list("tile").alias("tiles")), "class")
+    rest = _compare_tiles(_chunk_pairs(tiles), listed, "tile long, low long, high long, upper boolean, class long, component long",
                           _undecided).checkpoint()
-    rest = rest.join(_different_groups(rest, place).select(place), place)
     links = links.union(_compare_tiles(rest, _write_sets(source, classes, rest), "src long, dst long", _decide))
     roots = connected_components(links).select(F.col("node").alias("class"), "root")
     # Components are named by a class; their smallest document names them in the result.
