@@ -36,6 +36,7 @@ PERCENT = 80
 # Bounds of a chunk of a tile: classes, and shingles of their sets.
 CHUNK_CLASSES = 256
 CHUNK_SHINGLES = 1 << 17
+FIRST_TILES = 8
 CLASSES_KEPT = 1_000_000
 MARKS = 1 << 20
 # Four orders of the classes, so that a large group is compared with several of its members.
@@ -269,7 +270,7 @@ def _compare_tiles(rows: DataFrame, contents: DataFrame, schema: str,
     """Apply ``compare`` to each pair of chunks.
 
     It gets the members' names, components, sizes and contents, where those of the second chunk start,
-    the open tiles of each member and the tile at hand.
+    the first open tiles of each member and the tile at hand.
     """
     members = F.array_sort(F.collect_list(F.struct("upper", "class", "component", "size", "content", "tiles")))
     if "tiles" not in contents.columns:
@@ -321,7 +322,8 @@ def _undecided(names: np.ndarray, component: np.ndarray, sizes: np.ndarray, cont
                tiles: pa.Array, tile: int) -> Iterator[dict]:
     """The classes that may link with another component and share no earlier tile with that partner.
 
-    Near copies share many tiles; the first of them alone answers for a pair.
+    Near copies share many tiles, and the first one among the ``FIRST_TILES`` of both answers for the
+    pair.  Where these have none in common, every shared tile does.
     """
     marked = np.zeros(len(names), bool)
     owner, every = tiles.value_parent_indices().to_numpy(), tiles.flatten().to_numpy()
@@ -368,7 +370,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     some = _chunk_pairs(tiles.filter("tile & 3 = 0"))
     links = links.union(_links(source, classes, _compare_tiles(some, maps, "src long, dst long", _likeliest).distinct()))
     tiles = _open_tiles(tiles, maps, links)
-    listed = maps.join(tiles.groupBy("class").agg(F.collect_list("tile").alias("tiles")), "class")
+    listed = maps.join(tiles.groupBy("class").agg(F.slice(F.sort_array(F.collect_list("tile")), 1, FIRST_TILES).alias("tiles")), "class")
     rest = _compare_tiles(_chunk_pairs(tiles), listed, "tile long, low long, high long, upper boolean, class long, component long",
                           _undecided).checkpoint()
     links = links.union(_compare_tiles(rest, _write_sets(source, classes, rest), "src long, dst long", _decide))
