@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import market
+from marketframe.operators import lookups, market
 from marketframe.plans.ingest import StoreLayout, read_quarantine, store_quarantine
 from marketframe.queries import tables
 from marketframe.queries.sql_blocks import BARS_CTES, BARS_SQL
 from marketframe.session import work_dir
+from marketframe.sources import history
 from marketframe.sources.bars import checked_lines
 
 
@@ -64,3 +65,47 @@ missing AS (
   WHERE NOT EXISTS (SELECT 1 FROM bars x WHERE x.ticker = s.ticker AND x.date = d.date))
 SELECT ticker, min(date) AS missing_from, max(date) AS missing_to, count(*) AS missing_days
 FROM missing GROUP BY ticker, run"""
+
+
+def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar with the time span in which it was the known one."""
+    return history.bar_history(checked_lines(tables.load(spark, data_dir, "raw_bars"),
+                                             tables.load(spark, data_dir, "bar_downloads")))
+
+
+# The bar known at each download time is looked up among all lines landed by then.
+BAR_HISTORY_SQL = BARS_SQL + """,
+moments AS (SELECT DISTINCT ticker, date, downloaded_at AS t FROM good),
+known AS (
+  SELECT m.ticker, m.date, m.t, g.open, g.high, g.low, g.close, g.volume
+  FROM moments m JOIN good g ON g.ticker = m.ticker AND g.date = m.date AND (g.downloaded_at IS NULL OR g.downloaded_at <= m.t)
+  QUALIFY row_number() OVER (PARTITION BY m.ticker, m.date, m.t
+                             ORDER BY g.downloaded_at DESC NULLS LAST, g.file_name DESC, g.line_no) = 1),
+changes AS (
+  SELECT * FROM known
+  QUALIFY row(open, high, low, close, volume) IS DISTINCT FROM
+    lag(row(open, high, low, close, volume)) OVER (PARTITION BY ticker, date ORDER BY t NULLS FIRST))
+SELECT ticker, date, CAST(row_number() OVER w AS INTEGER) AS version, t AS valid_from, lead(t) OVER w AS valid_to,
+       open, high, low, close, volume
+FROM changes WINDOW w AS (PARTITION BY ticker, date ORDER BY t NULLS FIRST)"""
+
+
+def gap_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every overnight gap with the day on which the price traded back to the close before it."""
+    return lookups.gap_fills(market.split_adjusted_bars(tables.bars(spark, data_dir)))
+
+
+GAP_FILLS_SQL = BARS_SQL + SPLIT_CTES + """,
+placed AS (
+  SELECT *, row_number() OVER w AS place, lag(close) OVER w AS before
+  FROM adjusted WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+gaps AS (SELECT * FROM placed WHERE abs(open - before) > 1e-9 * greatest(open, before)),
+fills AS (
+  SELECT g.ticker, g.date, min(b.place) AS place
+  FROM gaps g JOIN placed b ON b.ticker = g.ticker AND b.place >= g.place
+    AND CASE WHEN g.open > g.before THEN b.low <= g.before * (1 + 1e-9) ELSE b.high >= g.before * (1 - 1e-9) END
+  GROUP BY g.ticker, g.date)
+SELECT g.ticker, g.date, (g.open / g.before - 1) * 100 AS gap_pct, b.date AS filled_on,
+       CAST(f.place - g.place AS INTEGER) AS bars_to_fill
+FROM gaps g LEFT JOIN fills f ON f.ticker = g.ticker AND f.date = g.date
+LEFT JOIN placed b ON b.ticker = f.ticker AND b.place = f.place"""

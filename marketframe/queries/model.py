@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.operators import drift
 from marketframe.operators.labels import chronological_split as split_rows
 from marketframe.operators.labels import class_weights as weigh_rows
 from marketframe.operators.labels import direction_labels as label_rows
@@ -99,3 +100,25 @@ CORRELATED_FEATURES_SQL = FEATURE_TABLE_SQL + """
 )
 SELECT ticker, feature_a, feature_b, sxy / sqrt(sxx * syy) AS correlation
 FROM pairs WHERE sxx > 0 AND syy > 0 AND abs(sxy / sqrt(sxx * syy)) > 0.9"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model inputs have moved away from what each ticker's model was trained on."""
+    rows = split_rows(label_rows(tables.features(spark, data_dir)))
+    return drift.feature_drift(matrix_of(rows, keep=("split",)))
+
+
+FEATURE_DRIFT_SQL = FEATURE_TABLE_SQL + SPLIT_CTE.replace("FROM features", "FROM feature_table") + """,
+long AS (
+  SELECT ticker, date, feature, round(v, 9) AS v FROM (
+    SELECT ticker, date, """ + ", ".join(f'{_clean(c)} AS "{c}"' for c in MODEL_INPUTS) + """ FROM feature_table)
+  UNPIVOT (v FOR feature IN (""" + ", ".join(f'"{c}"' for c in MODEL_INPUTS) + """))),
+counts AS (
+  SELECT l.ticker, feature, v, count_if(split = 'train') AS train, count_if(split = 'test') AS test
+  FROM long l JOIN split_rows s ON l.ticker = s.ticker AND l.date = s.date GROUP BY l.ticker, feature, v),
+shares AS (
+  SELECT *, sum(train) OVER w / sum(train) OVER a AS train_share, sum(test) OVER w / sum(test) OVER a AS test_share
+  FROM counts WINDOW w AS (PARTITION BY ticker, feature ORDER BY v), a AS (PARTITION BY ticker, feature))
+SELECT ticker, feature, max(abs(train_share - test_share)) AS drift, sum(v * train) / sum(train) AS train_mean,
+       sum(v * test) / sum(test) AS test_mean
+FROM shares GROUP BY ticker, feature HAVING sum(train) > 0 AND sum(test) > 0"""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators import density, regimes
+from marketframe.operators import density, lookups, regimes
 from marketframe.queries import tables
 from marketframe.queries.sql_blocks import FEATURES_SQL
 from marketframe.schema import REGIME_INPUTS
@@ -120,3 +120,26 @@ def regime_clustering_run(spark: SparkSession, data_dir: str, k: int = 4, n_init
     regimes.regime_monthly_mix(labelled, k).write.mode("overwrite").parquet(os.path.join(root, "monthly_mix"))
     regimes.pca(z, Z_COLUMNS).write.mode("overwrite").parquet(os.path.join(root, "pca"))
     return stored
+
+
+def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten past days most like each ticker's newest complete day, and the gap that followed each."""
+    return lookups.similar_days(tables.features(spark, data_dir, with_risk=False))
+
+
+SIMILAR_DAYS_SQL = FEATURES_SQL + """
+, followed AS (
+  SELECT *, lead(overnight_delta_pct) OVER (PARTITION BY ticker ORDER BY date) AS next_gap_pct FROM features
+), complete_rows AS (
+  SELECT * FROM followed WHERE """ + " AND ".join(f'coalesce(isfinite("{c}"), false)' for c in REGIME_INPUTS) + """
+), scale AS (
+  SELECT ticker, max(date) AS newest, """ + ", ".join(f'stddev_pop("{c}") AS "s_{c}"' for c in REGIME_INPUTS) + """
+  FROM complete_rows GROUP BY ticker
+), distances AS (
+  SELECT a.ticker, a.date, b.date AS similar_date, b.next_gap_pct, sqrt(""" + " + ".join(
+    f'CASE WHEN "s_{c}" = 0 THEN 0 ELSE power((a."{c}" - b."{c}") / "s_{c}", 2) END' for c in REGIME_INPUTS) + """) AS distance
+  FROM scale s JOIN complete_rows a ON a.ticker = s.ticker AND a.date = s.newest
+  JOIN complete_rows b ON b.ticker = s.ticker AND b.date < s.newest
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY round(distance, 9), similar_date DESC) AS rank FROM distances)
+SELECT ticker, CAST(rank AS INTEGER) AS rank, date, similar_date, distance, next_gap_pct FROM ranked WHERE rank <= 10"""
