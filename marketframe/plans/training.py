@@ -205,14 +205,15 @@ def fit_pooled_tree(rows: DataFrame, path: str, inputs=tuple(MODEL_INPUTS), max_
     return rows.sparkSession.createDataFrame(nodes, POOLED_NODE_SCHEMA)
 
 
-def pooled_probability(nodes: DataFrame, inputs=tuple(MODEL_INPUTS), features: str = "features") -> Column:
-    """The up-probability of the leaf that a row reaches, as one nested condition over its inputs."""
+def pooled_probability(nodes: DataFrame, inputs=tuple(MODEL_INPUTS), features: str = "features",
+                       result: str = "probability_up") -> Column:
+    """The up-probability (or ``result``) of the leaf that a row reaches, as one nested condition over its inputs."""
     by_id = {r["node"]: r for r in nodes.collect()}
 
     def branch(node: int) -> Column:
         r = by_id[node]
         if r["feature"] is None:
-            return F.lit(r["probability_up"])
+            return F.lit(r[result])
         left = F.get(features, F.lit(list(inputs).index(r["feature"]))) <= F.lit(r["threshold"])
         return F.when(left, branch(r["left_child"])).otherwise(branch(r["right_child"]))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import evaluation, reports, strategy, trees
-from marketframe.plans import training
+from marketframe.plans import training, walk_forward
 from marketframe.plans.backtest import run_backtest
 from marketframe.plans.ingest import StoreLayout
 from marketframe.queries import tables
@@ -60,6 +60,11 @@ def pooled_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.pooled_scores(feats, nodes)
 
 
+def walk_forward_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tree a year, trained on the past only, with what it predicted for that year's nights."""
+    return walk_forward.walk_forward(tables.features(spark, data_dir), work_dir(spark, "walk_forward_run"))
+
+
 def _train_and_store(spark, feats, layout, with_risk=True, validate=True):
     inputs = training.inputs_for(with_risk)
     nodes, report, _ = training.train_by_ticker(feats, inputs)
