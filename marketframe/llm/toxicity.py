@@ -36,8 +36,10 @@ BYTES_AT_ONCE = 1 << 20
 TAGGED = 0.5
 REJECTED = 0.7
 STEPS = 80
-# Evidence a feature may lack to rule out chance among all features (natural logarithm).
-LENIENCE = 4
+# Evidence a feature may lack to rule out chance among all features (natural logarithm).  The training
+# texts choose among these, each part of them scored by a field that has not seen it.
+LENIENCES = (0, 2, 4)
+PARTS = 2
 _codes = np.arange(256)
 IS_LETTER = (_codes >= 128) | ((_codes | 32) >= ord("a")) & ((_codes | 32) <= ord("z"))
 IS_STOP = np.isin(_codes, list(b".!?\n"))
@@ -145,7 +147,7 @@ def amount(words: Words, chances: np.ndarray, texts: int) -> np.ndarray:
     return np.log(0.01 + np.bincount(words.text, np.where(chances > 0.1, chances, 0), texts))
 
 
-def indicators(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+def indicators(texts: pa.Array, toxic: np.ndarray, lenience: float) -> np.ndarray:
     """Features found nearly only in toxic texts, and in enough of them that few are there by chance."""
     parts = []
     for start in range(0, len(texts), TEXTS_AT_ONCE):
@@ -158,7 +160,7 @@ def indicators(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     share, base = hits / count, np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
     with np.errstate(divide="ignore", invalid="ignore"):
         evidence = count * (np.nan_to_num(share * np.log(share / base)) + np.nan_to_num((1 - share) * np.log((1 - share) / (1 - base))))
-    return names[(share > 0.9) & (evidence > np.log(len(names) + 1) - LENIENCE)]
+    return names[(share > 0.9) & (evidence > np.log(len(names) + 1) - lenience)]
 
 
 def _count(names: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,7 +185,30 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Field:
     """Fit the field on labelled texts; near copies of an earlier text are left out."""
     keep = _different(texts)
     texts, toxic = texts.filter(pa.array(keep)), toxic[keep].astype(float)
-    marks = indicators(texts, toxic) if len(texts) else np.empty(0, np.uint64)
+    part = np.arange(len(texts)) % PARTS
+
+    def loss(lenience: float) -> float:
+        """Logarithmic loss over all parts, each scored by a field trained on the others."""
+        total = 0.0
+        for unseen in (part == k for k in range(PARTS)):
+            field, wanted = _train(texts.filter(pa.array(~unseen)), toxic[~unseen], lenience), toxic[unseen]
+            p = np.clip(_scores(field, texts.filter(pa.array(unseen))), 1e-6, 1 - 1e-6)
+            total -= float(np.log(np.where(wanted > 0, p, 1 - p)).sum())
+        return total
+
+    return _train(texts, toxic, min(LENIENCES, key=loss) if toxic.sum() >= PARTS else LENIENCES[0])
+
+
+def _scores(field: Field, texts: pa.Array) -> np.ndarray:
+    scores = [np.empty(0)]
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        words = read_words(part := texts.slice(start, TEXTS_AT_ONCE))
+        scores.append(field.score(words, field.tag(words), len(part)))
+    return np.concatenate(scores)
+
+
+def _train(texts: pa.Array, toxic: np.ndarray, lenience: float) -> Field:
+    marks = indicators(texts, toxic, lenience) if len(texts) else np.empty(0, np.uint64)
     field = Field(marks, np.zeros(len(marks)), -8.0, np.zeros((2, 2)), 0.0, -4.0)
     if not len(marks):
         return field
