@@ -101,7 +101,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
                 yield pa.record_batch({"query_id": asking, "branch": np.full(len(asking), batch.column("slot")[i].as_py()),
                                        "places": pa.array(places, kind)})
 
-    lists = (left.join(right, ["dim", "asked", "place"]).select("slot", "ids", "vectors", "query_ids", "queries")
+    # Copying the blocks makes both sides far larger than their sources, by whose size a broadcast would be chosen.
+    lists = (left.join(right.hint("merge"), ["dim", "asked", "place"]).select("slot", "ids", "vectors", "query_ids", "queries")
              .mapInArrow(search, f"query_id long, branch long, places {PLACES}"))
     while True:
         lists = _merged(lists, F.floor(F.col("branch") / FAN_IN), k)

@@ -58,6 +58,14 @@ def test_top_matches_equal_a_full_sort(spark, rows):
     assert got == want
 
 
+def test_copied_blocks_are_not_broadcast(spark, rows):
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = top_matches(vectors, vectors.filter("vec_id % 50 = 0"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
