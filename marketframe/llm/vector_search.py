@@ -1,18 +1,17 @@
-"""Exact top-k search by inner product: tiled matrix products and a tree of merged top lists.
+"""Exact top-k search by inner product: tiled matrix products with running top lists.
 
-Queries and candidates are packed into blocks.  Every query block meets every candidate block
-once, in a task of its own choosing nothing but the best ``k`` of that tile for each query;
-top lists are then merged a few dozen at a time until each query has one.
+Candidates are packed into small blocks and queries into large ones, so that few copies of the
+candidates are shuffled.  A task keeps one query block at a time and its best ``k`` matches so far,
+meets its share of the candidate blocks with it, and hands on a single list for each query.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.tables import load
@@ -23,17 +22,20 @@ TOP = 5
 QUERY_EVERY = 50
 SCALE = 256
 BLOCK_ROWS = 2048
-FAN_IN = 32
-PLACES = "array<struct<worse:bigint,vec_id:bigint>>"
+QUERY_ROWS = 32_768
+# Scores held at once, as a number of queries of one product with a block of candidates.
+PRODUCT_QUERIES = 4096
+TASKS_PER_CORE = 4
+NONE = -(2 ** 63 - 1)
 
 
-def _blocks(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """``vectors(vec_id, embedding)`` packed into rows of about ``BLOCK_ROWS`` vectors of one length."""
+def _blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """``vectors(vec_id, embedding)`` packed into rows of about ``size`` vectors of one length."""
     counts = vectors.groupBy(F.size("embedding").alias("dim")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum(F.ceil(F.col("n") / BLOCK_ROWS))).first()[0] or 0
+    total = counts.agg(F.sum(F.ceil(F.col("n") / size))).first()[0] or 0
     slot = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, total)))
     packed = (vectors.groupBy(F.size("embedding").alias("dim"), slot.alias("slot"))
-              .agg(F.array_sort(F.collect_list(F.struct("vec_id", "embedding"))).alias("rows")))
+              .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")))
     return packed.select("dim", "slot", F.col("rows.vec_id").alias("ids"), F.col("rows.embedding").alias("vectors")), total
 
 
@@ -42,31 +44,49 @@ def scaled(vectors: np.ndarray, scale: int = SCALE) -> np.ndarray:
     return np.floor(vectors * scale)
 
 
-def best(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, ids: np.ndarray,
-         k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and scores of each query's ``k`` best candidates, ties to the smaller id; ``ids`` ascend.
-
-    Products are summed as doubles while those hold every integer that can occur, else as longs.
-    """
-    reach = np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * queries.shape[1]
-    if reach < 2.0 ** 53:
-        scores = queries @ candidates.T
-    else:
-        scores = queries.astype(np.int64) @ candidates.astype(np.int64).T
-    for row, own in zip(scores, query_ids):
-        other = ids != own
-        row, left = row[other], ids[other]
-        if len(row) > k:
-            bar = np.partition(row, len(row) - k)[len(row) - k]
-            above = np.flatnonzero(row > bar)
-            at = np.append(above, np.flatnonzero(row == bar)[:k - len(above)])
-            row, left = row[at], left[at]
-        yield left, row.astype(np.int64)
-
-
-def _merged(lists: DataFrame, branch: Column, k: int) -> DataFrame:
-    places = F.slice(F.array_sort(F.flatten(F.collect_list("places"))), 1, k)
-    return lists.groupBy("query_id", branch.alias("branch")).agg(places.alias("places"))
+class TopLists:
+    """The ``k`` best candidates so far of each query in a block, ties to the smaller id."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+        self.ids, self.queries, self.k, self.seen = ids, queries, k, 0
+        self.reach = np.abs(queries).max(initial=0)
+        self.scores = np.full((len(ids), k), NONE)  # best first
+        self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
+
+    def meet(self, ids: np.ndarray, candidates: np.ndarray) -> None:
+        """Products are summed in the narrowest type that holds every integer that can occur."""
+        reach = self.reach * np.abs(candidates).max(initial=0) * candidates.shape[1]
+        kind = np.float32 if reach < 2.0 ** 24 else np.float64 if reach < 2.0 ** 53 else np.int64
+        start = 0
+        while start < len(ids):
+            # The first slices are short: until the lists are filled, every candidate enters them.
+            stop = start + max(16 * self.k, self.seen)
+            part = candidates[start:stop].astype(kind).T
+            for at in range(0, len(self.ids), PRODUCT_QUERIES):
+                self._enter(at, self.queries[at:at + PRODUCT_QUERIES].astype(kind) @ part, ids[start:stop])
+            self.seen += part.shape[1]
+            start = stop
+
+    def _enter(self, at: int, scores: np.ndarray, ids: np.ndarray) -> None:
+        row, column = np.nonzero(scores >= self.scores[at:at + len(scores), -1].astype(scores.dtype)[:, None])
+        score, found = scores[row, column].astype(np.int64), ids[column]
+        row += at
+        better = (score > self.scores[row, -1]) | ((score == self.scores[row, -1]) & (found < self.found[row, -1]))
+        better &= found != self.ids[row]
+        row, score, found = row[better], score[better], found[better]
+        changed = np.unique(row)
+        row = np.concatenate([np.repeat(changed, self.k), row])
+        score = np.concatenate([self.scores[changed].ravel(), score])
+        found = np.concatenate([self.found[changed].ravel(), found])
+        order = np.lexsort((found, -score, row))
+        first = np.searchsorted(row[order], changed)
+        best = order[first[:, None] + np.arange(self.k)]
+        self.scores[changed], self.found[changed] = score[best], found[best]
+
+    def rows(self) -> pa.RecordBatch:
+        used = self.scores != NONE
+        return pa.record_batch({"query_id": np.repeat(self.ids, used.sum(axis=1)), "vec_id": self.found[used],
+                                "score": self.scores[used]})
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
@@ -80,10 +100,10 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
     """
     checkpoint_root(vectors.sparkSession)
     pick = ["vec_id", "embedding"]
-    shards, n_shards = _blocks(vectors.select(*pick).filter(finite("embedding")))
-    asked, n_asked = _blocks(queries.select(*pick).filter(finite("embedding")).dropDuplicates(["vec_id"]))
-    # Each shard goes to every query block; each query block is copied to as many places as keep all tasks busy.
-    spread = max(1, min(n_shards, 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) // max(1, n_asked)))
+    shards, n_shards = _blocks(vectors.select(*pick).filter(finite("embedding")), BLOCK_ROWS)
+    asked, n_asked = _blocks(queries.select(*pick).filter(finite("embedding")).dropDuplicates(["vec_id"]), QUERY_ROWS)
+    # Each shard goes to every query block; each query block is copied to as many places as keep all cores busy.
+    spread = max(1, min(n_shards, TASKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism // max(1, n_asked)))
     left = (shards.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(max(0, n_asked - 1)))))
             .withColumn("place", F.col("slot") % spread))
     right = (asked.select("dim", F.col("slot").alias("asked"), F.col("ids").alias("query_ids"),
@@ -91,27 +111,25 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
              .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = lists = None
         for batch in batches:
             for i in range(batch.num_rows):
-                at = {name: batch.column(name)[i].values for name in ("ids", "vectors", "query_ids", "queries")}
-                asking = at["query_ids"].to_numpy()
-                found = best(scaled(matrix(at["queries"])), scaled(matrix(at["vectors"])), asking, at["ids"].to_numpy(), k)
-                places = [[{"worse": -s, "vec_id": v} for v, s in zip(ids.tolist(), scores.tolist())] for ids, scores in found]
-                kind = pa.list_(pa.struct([("worse", pa.int64()), ("vec_id", pa.int64())]))
-                yield pa.record_batch({"query_id": asking, "branch": np.full(len(asking), batch.column("slot")[i].as_py()),
-                                       "places": pa.array(places, kind)})
+                place = [batch.column(name)[i].as_py() for name in ("dim", "asked", "place")]
+                if place != at:  # the join leaves the rows of one place together
+                    if lists is not None:
+                        yield lists.rows()
+                    at = place
+                    lists = TopLists(batch.column("query_ids")[i].values.to_numpy(), scaled(matrix(batch.column("queries")[i].values)), k)
+                lists.meet(batch.column("ids")[i].values.to_numpy(), scaled(matrix(batch.column("vectors")[i].values)))
+        if lists is not None:
+            yield lists.rows()
 
     # Copying the blocks makes both sides far larger than their sources, by whose size a broadcast would be chosen.
-    lists = (left.join(right.hint("merge"), ["dim", "asked", "place"]).select("slot", "ids", "vectors", "query_ids", "queries")
-             .mapInArrow(search, f"query_id long, branch long, places {PLACES}"))
-    while True:
-        lists = _merged(lists, F.floor(F.col("branch") / FAN_IN), k)
-        if n_shards <= FAN_IN:
-            break
-        n_shards = math.ceil(n_shards / FAN_IN)
-    return (lists.select("query_id", F.posexplode("places").alias("at", "place"))
-            .select("query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("place.vec_id").alias("vec_id"),
-                    (-F.col("place.worse")).alias("score")))
+    found = (left.join(right.hint("merge"), ["dim", "asked", "place"])
+             .select("dim", "asked", "place", "ids", "vectors", "query_ids", "queries")
+             .mapInArrow(search, "query_id long, vec_id long, score long"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
 def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

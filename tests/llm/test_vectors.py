@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from marketframe.llm.near_vectors import near_duplicates
-from marketframe.llm.vector_search import top_matches
+from marketframe.llm.vector_search import TopLists, top_matches
 
 SCHEMA = "vec_id long, embedding array<float>, label int, links string"
 
@@ -70,3 +70,19 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
     assert top_matches(empty, empty).count() == 0
+
+
+@pytest.mark.parametrize("size", [50, 50_000, 2 ** 27])
+def test_one_list_a_query_however_many_blocks_it_meets(size):
+    rng = np.random.default_rng(size)
+    x = rng.integers(-size, size, (3000, 4)).astype(float)
+    x[500:1500] = x[7]  # a third of the candidates are equal, so ties decide
+    ids, order = np.arange(3000), rng.permutation(3000)
+    lists = TopLists(ids[:40], x[:40], 5)
+    for block in np.array_split(order, 11):
+        lists.meet(ids[block], x[block])
+    got = lists.rows().to_pydict()
+    assert len(got["query_id"]) == 40 * 5
+    scores = x[:40].astype(np.int64) @ x.astype(np.int64).T
+    want = [(i, int(scores[q, i])) for q in range(40) for i in [i for i in np.lexsort((ids, -scores[q])) if i != q][:5]]
+    assert list(zip(got["vec_id"], got["score"])) == want
