@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +52,9 @@ def class_weights(train: DataFrame, keys=("ticker",), label: str = "target") ->
     classes = F.size(F.collect_set(label).over(group))
     n_class = F.count(F.lit(1)).over(by_class)
     return train.withColumn("weight", n / (classes * n_class))
+
+
+def balanced_weights(label: np.ndarray) -> np.ndarray:
+    """The weights of :func:`class_weights` for the rows of one model."""
+    _, place, counts = np.unique(label, return_inverse=True, return_counts=True)
+    return (len(label) / (len(counts) * counts))[place]

@@ -1,20 +1,16 @@
 """Direction trees fitted for many models in one job, and the node table they share.
 
-A *model key* (``ticker``, or ``ticker`` and ``fold`` for cross-validation) names one
-independent tree.  Trees grow one level at a time for every key together:
-
-1. every training row is exploded into one row per input feature,
-2. class weights and row counts are summed by ``(key, node, feature, value)``,
-3. running sums in value order give the left side of every candidate split, whose threshold is
-   the midpoint to the next distinct value,
-4. the weighted Gini gain is computed, splits that leave fewer than ``min_leaf`` rows on a side
-   are discarded, and the best split of each node is kept (ties: lower feature index, then lower
-   threshold),
-5. rows move one level down by a join with the chosen splits, and the row table is checkpointed.
-
-Work per level is a shuffle of the exploded rows, and the window groups are bounded by a
-node's rows, which a ticker's calendar bounds.  Nodes are numbered as a heap: the root is 1 and
-node ``n`` has children ``2n`` (value <= threshold) and ``2n + 1``.
+A *model key* (``ticker``) names one independent tree.  Its rows are bounded by a trading calendar,
+so Spark brings them together once, by key, and every tree grows where its rows are:
+
+1. the rows are put in the order of each input once,
+2. for each node, running sums of class weights in that order give the left side of every
+   candidate split, whose threshold is the midpoint to the next distinct value,
+3. splits that leave fewer than ``min_leaf`` rows on a side are discarded, and the best weighted
+   Gini gain wins (ties: lower feature index, then lower threshold).
+
+Only node tables leave the tasks.  Nodes are numbered as a heap: the root is 1 and node ``n`` has
+children ``2n`` (value <= threshold) and ``2n + 1``.
 
 The node table (see :data:`marketframe.schema.NODE_SCHEMA`) holds every node with its split,
 row count, class weights and gain; leaves have NULL split and child columns.
@@ -22,10 +18,14 @@ row count, class weights and gain; leaves have NULL split and child columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from marketframe.functions.columns import cumulative
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 MAX_DEPTH = 5
 MIN_LEAF = 10
@@ -37,21 +37,107 @@ def _gini(up: Column, down: Column) -> Column:
     return F.when(total > 0, F.lit(1.0) - (up / total) * (up / total) - (down / total) * (down / total)).otherwise(0.0)
 
 
-def _node_rows(keys, node_id, depth, stats_up, stats_down, n_rows, feature=None, threshold=None, gain=None):
-    leaf = feature is None
-    return [
-        *[F.col(k) for k in keys],
-        node_id.cast("long").alias("node_id"),
-        F.lit(depth).cast("int").alias("depth"),
-        (F.lit(None).cast("string") if leaf else feature).alias("feature"),
-        (F.lit(None).cast("double") if leaf else threshold).alias("threshold"),
-        (F.lit(None).cast("long") if leaf else (node_id * 2).cast("long")).alias("left_id"),
-        (F.lit(None).cast("long") if leaf else (node_id * 2 + 1).cast("long")).alias("right_id"),
-        n_rows.cast("long").alias("n_rows"),
-        stats_down.cast("double").alias("weight_down"),
-        stats_up.cast("double").alias("weight_up"),
-        (F.lit(None).cast("double") if leaf else gain).alias("gain"),
-    ]
+NODE_FIELDS = ("node_id long, depth int, feature string, threshold double, left_id long, right_id long, n_rows long, "
+               "weight_down double, weight_up double, gain double")
+LEAF_FIELDS = "rows_right long, tested long, tested_right long"
+
+
+def _impurity(up: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """Gini impurity times total weight."""
+    total = up + down
+    return total - (up * up + down * down) / np.maximum(total, np.finfo(float).tiny)
+
+
+def _best_split(x: np.ndarray, up: np.ndarray, down: np.ndarray, order: np.ndarray, min_leaf: int) -> tuple[int, float, float] | None:
+    """Input, threshold and gain of the best split of the rows in ``order``, which sorts them by each input."""
+    value = np.take_along_axis(x, order, axis=1)
+    here, after = value[:, min_leaf - 1:-min_leaf], value[:, min_leaf:value.shape[1] - min_leaf + 1]
+    lu, ld = (np.cumsum(w[order], axis=1) for w in (up, down))
+    all_up, all_down = lu[0, -1], ld[0, -1]
+    lu, ld = (w[:, min_leaf - 1:-min_leaf] for w in (lu, ld))
+    gain = _impurity(all_up, all_down) - _impurity(lu, ld) - _impurity(all_up - lu, all_down - ld)
+    gain = np.where((here != after) & ~np.isnan(here), gain, -np.inf)
+    f, at = np.unravel_index(gain.argmax(), gain.shape)
+    if gain[f, at] == -np.inf:
+        return None
+    middle = (here[f, at] + after[f, at]) / 2.0
+    return int(f), float(middle if middle < after[f, at] else here[f, at]), float(gain[f, at])
+
+
+def grow(features: np.ndarray, label: np.ndarray, weight: np.ndarray, names, max_depth: int = MAX_DEPTH,
+         min_leaf: int = MIN_LEAF, min_split: int = MIN_SPLIT) -> list[tuple]:
+    """The nodes of one tree over rows of ``features``, in the order of :data:`NODE_FIELDS`."""
+    x = np.ascontiguousarray(features.T)
+    up, down = np.where(label == 1, weight, 0.0), np.where(label == 0, weight, 0.0)
+    nodes, waiting = [], [(1, 0, np.argsort(x, axis=1, kind="stable"))]
+    while waiting:
+        node, depth, order = waiting.pop()
+        rows = order[0]
+        w_up, w_down = float(np.cumsum(up[rows])[-1]), float(np.cumsum(down[rows])[-1])
+        split = None
+        if depth < max_depth and len(rows) >= max(min_split, 2 * min_leaf) and w_up > 0 and w_down > 0:
+            split = _best_split(x, up, down, order, min_leaf)
+        if split is None:
+            nodes.append((node, depth, None, None, None, None, len(rows), w_down, w_up, None))
+            continue
+        f, threshold, gain = split
+        nodes.append((node, depth, names[f], threshold, 2 * node, 2 * node + 1, len(rows), w_down, w_up, gain))
+        left = (x[f] <= threshold)[order]
+        waiting += [(2 * node + 1, depth + 1, order[~left].reshape(len(x), -1)), (2 * node, depth + 1, order[left].reshape(len(x), -1))]
+    return nodes
+
+
+def leaves(nodes: list[tuple], names, features: np.ndarray) -> Iterator[tuple[tuple, int, np.ndarray]]:
+    """Each leaf with the class that it predicts (a tie predicts 0) and the rows of ``features`` that reach it."""
+    by_id, place = {n[0]: n for n in nodes}, {name: i for i, name in enumerate(names)}
+    waiting = [(1, np.arange(len(features)))]
+    while waiting:
+        node, rows = waiting.pop()
+        _, _, feature, threshold, left_id, right_id, _, down, up, _ = by_id[node]
+        if feature is None:
+            yield by_id[node], int(up / (up + down) > 0.5), rows
+        else:
+            left = features[rows, place[feature]] <= threshold
+            waiting += [(left_id, rows[left]), (right_id, rows[~left])]
+
+
+def by_model(rows: DataFrame, keys, schema: str, columns, work: Callable[..., Iterator[dict]]) -> DataFrame:
+    """Apply ``work`` to the columns of each key's rows, the first as a matrix; it yields dictionaries of ``schema``'s fields."""
+    keys, columns = list(keys), list(columns)
+    fields = [rows.schema[k] for k in keys] + T.StructType.fromDDL(schema).fields
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        first = table.column(columns[0]).combine_chunks()
+        matrix = first.flatten().to_numpy(zero_copy_only=False).reshape(len(first), -1)
+        found = list(work(matrix, *[table.column(c).to_numpy() for c in columns[1:]]))
+        given = {k: v.as_py() for k, v in zip(keys, key)}
+        return pa.Table.from_pylist([given | f for f in found], schema=arrow)
+
+    arrow = to_arrow_schema(T.StructType(fields))
+    return rows.select(*keys, *columns).groupBy(*keys).applyInArrow(run, T.StructType(fields))
+
+
+def fit_nodes(rows: DataFrame, inputs, keys=("ticker",), label: str = "target", weight: str = "weight",
+              features: str = "features", test: Column | None = None, **settings) -> DataFrame:
+    """The node table of one weighted Gini tree per model key, with the success of each leaf.
+
+    Rows where ``test`` holds take no part in the fit.  ``rows_right`` tells how many of a leaf's
+    training rows have the class that it predicts, ``tested`` and ``tested_right`` count test rows.
+    """
+    names = list(inputs)
+    schema = f"{NODE_FIELDS}, {LEAF_FIELDS}"
+    fields = [f.name for f in T.StructType.fromDDL(schema).fields]
+
+    def fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, held: np.ndarray) -> Iterator[dict]:
+        nodes = grow(x[~held], y[~held], w[~held], names, **settings)
+        reached = {leaf[0]: (int(np.count_nonzero(y[rows[~held[rows]]] == guess)), int(np.count_nonzero(held[rows])),
+                             int(np.count_nonzero(y[rows[held[rows]]] == guess))) for leaf, guess, rows in leaves(nodes, names, x)}
+        for node in nodes:
+            yield dict(zip(fields, (*node, *reached.get(node[0], (None,) * 3))))
+
+    typed = rows.select(*keys, features, F.col(label).cast("int").alias(label), F.col(weight).cast("double").alias(weight),
+                        (F.lit(False) if test is None else test).alias("__test"))
+    return by_model(typed, keys, schema, [features, label, weight, "__test"], fit)
 
 
 def fit_trees(rows: DataFrame, inputs, keys=("ticker",), label: str = "target", weight: str = "weight",
@@ -64,82 +150,11 @@ def fit_trees(rows: DataFrame, inputs, keys=("ticker",), label: str = "target",
     label) with their ``leaf`` node.
     """
     keys = list(keys)
+    nodes = fit_nodes(rows, inputs, keys, label, weight, features, max_depth=max_depth, min_leaf=min_leaf,
+                      min_split=min_split).checkpoint()
+    fitted = route(rows, tree_maps(nodes, inputs, keys), keys, features, max_depth)
     carry = [c for c in carry if c in rows.columns]
-    names = F.array(*[F.lit(n) for n in inputs])
-    work = rows.select(*keys, *carry, features, F.col(label).cast("int").alias("__y"),
-                       F.col(weight).cast("double").alias("__w"), F.lit(1).cast("long").alias("node"),
-                       F.lit(True).alias("__active")).checkpoint()
-    levels = []
-    for depth in range(max_depth + 1):
-        active = work.filter("__active")
-        stats = active.groupBy(*keys, "node").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(F.col("__y") == 1, F.col("__w")).otherwise(0.0)).alias("w_up"),
-            F.sum(F.when(F.col("__y") == 0, F.col("__w")).otherwise(0.0)).alias("w_down"),
-        )
-        if depth == max_depth:
-            splits = None
-        else:
-            splittable = stats.filter((F.col("n") >= min_split) & (F.col("w_up") > 0) & (F.col("w_down") > 0))
-            cand = (active.join(splittable.select(*keys, "node"), [*keys, "node"], "left_semi")
-                    .select(*keys, "node", F.posexplode(features).alias("f", "value"), "__y", "__w")
-                    .groupBy(*keys, "node", "f", "value").agg(
-                        F.count(F.lit(1)).alias("c"),
-                        F.sum(F.when(F.col("__y") == 1, F.col("__w")).otherwise(0.0)).alias("cu"),
-                        F.sum(F.when(F.col("__y") == 0, F.col("__w")).otherwise(0.0)).alias("cd")))
-            w = Window.partitionBy(*keys, "node", "f").orderBy("value")
-            run = cumulative(w)
-            cand = cand.withColumns({
-                "nl": F.sum("c").over(run), "ul": F.sum("cu").over(run), "dl": F.sum("cd").over(run),
-                "next_value": F.lead("value").over(w),
-            }).filter(F.col("next_value").isNotNull())
-            cand = cand.join(splittable, [*keys, "node"])
-            mid = (F.col("value") + F.col("next_value")) / 2.0
-            cand = cand.withColumns({
-                "threshold": F.when(mid >= F.col("next_value"), F.col("value")).otherwise(mid),
-                "nr": F.col("n") - F.col("nl"),
-                "ur": F.col("w_up") - F.col("ul"),
-                "dr": F.col("w_down") - F.col("dl"),
-            }).filter((F.col("nl") >= min_leaf) & (F.col("nr") >= min_leaf))
-            wl = F.col("ul") + F.col("dl")
-            wr = F.col("ur") + F.col("dr")
-            wn = F.col("w_up") + F.col("w_down")
-            gain = (wn * _gini(F.col("w_up"), F.col("w_down")) - wl * _gini(F.col("ul"), F.col("dl"))
-                    - wr * _gini(F.col("ur"), F.col("dr")))
-            cand = cand.withColumn("gain", gain)
-            best = F.max_by(F.struct("f", "threshold", "gain"),
-                            F.struct(F.col("gain"), -F.col("f"), -F.col("threshold")))
-            splits = cand.groupBy(*keys, "node").agg(best.alias("s")).select(
-                *keys, "node", F.col("s.f").alias("f"), F.col("s.threshold").alias("threshold"),
-                F.col("s.gain").alias("gain")).checkpoint()
-        if splits is None or splits.isEmpty():
-            level = stats.select(*_node_rows(keys, F.col("node"), depth, F.col("w_up"), F.col("w_down"), F.col("n")))
-            levels.append(level.checkpoint())
-            break
-        with_split = stats.join(splits, [*keys, "node"], "left")
-        split = F.col("f").isNotNull()
-        levels.append(with_split.select(
-            *keys, F.col("node").cast("long").alias("node_id"), F.lit(depth).cast("int").alias("depth"),
-            F.when(split, F.element_at(names, F.col("f") + 1)).alias("feature"),
-            F.when(split, F.col("threshold")).alias("threshold"),
-            F.when(split, F.col("node") * 2).cast("long").alias("left_id"),
-            F.when(split, F.col("node") * 2 + 1).cast("long").alias("right_id"),
-            F.col("n").cast("long").alias("n_rows"), F.col("w_down").cast("double").alias("weight_down"),
-            F.col("w_up").cast("double").alias("weight_up"), F.when(split, F.col("gain")).alias("gain"),
-        ))
-        moved = work.join(splits, [*keys, "node"], "left")
-        go_left = F.element_at(F.col(features), F.col("f") + 1) <= F.col("threshold")
-        work = moved.select(
-            *keys, *carry, features, "__y", "__w",
-            F.when(F.col("f").isNull(), F.col("node"))
-             .when(go_left, F.col("node") * 2).otherwise(F.col("node") * 2 + 1).alias("node"),
-            (F.col("__active") & F.col("f").isNotNull()).alias("__active"),
-        ).checkpoint()
-    nodes = levels[0]
-    for level in levels[1:]:
-        nodes = nodes.unionByName(level)
-    fitted = work.select(*keys, *carry, F.col("__y").alias(label), F.col("node").alias("leaf"))
-    return nodes, fitted
+    return nodes, fitted.select(*keys, *carry, F.col(label).cast("int").alias(label), "leaf")
 
 
 def tree_maps(nodes: DataFrame, inputs, keys=("ticker",)) -> DataFrame:

@@ -1,14 +1,17 @@
 """Direction-model jobs: train a tree per ticker, cross-validate, store, reload and score.
 
-Every ticker's tree is fitted in the same distributed job (:func:`marketframe.operators.trees.fit_trees`);
-cross-validation fits the five fold trees of every ticker as further model keys of that one job.
+Every ticker's tree is fitted and tested where the ticker's feature rows are computed
+(:func:`marketframe.operators.trees.fit_nodes`), so no model rows are stored; cross-validation fits
+the five fold trees of a ticker in the same way.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe.operators import trees
-from marketframe.operators.labels import chronological_split, class_weights, direction_labels, model_matrix
+from marketframe.operators.labels import balanced_weights, chronological_split, class_weights, direction_labels, model_matrix
 from marketframe.operators.strategy import THRESHOLD, high_confidence
 from marketframe.schema import BASE_MODEL_INPUTS, MODEL_INPUTS, NODE_SCHEMA
 from marketframe.sources.storage import read_by_ticker, write_by_ticker
@@ -54,15 +57,11 @@ def training_rows(features: DataFrame, inputs, test_size: float = 0.25) -> DataF
     return model_matrix(labelled, inputs, keep=("target", "split"))
 
 
-def eligible(train: DataFrame, keys=("ticker",), min_rows: int = trees.MIN_SPLIT) -> DataFrame:
-    """Model keys with at least ``min_rows`` training rows and both classes."""
-    return (train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("target").alias("classes"))
-            .filter((F.col("n") >= min_rows) & (F.col("classes") == 2)).select(*keys))
-
-
-def _accuracy(scored: DataFrame, keys, name: str) -> DataFrame:
-    right = (trees.predict_class("probability_up") == F.col("target")).cast("double")
-    return scored.groupBy(*keys).agg(F.avg(right).alias(name))
+def eligible(rows: DataFrame, keys=("ticker",), min_rows: int = trees.MIN_SPLIT) -> DataFrame:
+    """The rows of model keys with at least ``min_rows`` training rows and both classes among them."""
+    key, trained = Window.partitionBy(*keys), F.when(F.col("split") == "train", F.col("target"))
+    stats = {"__n": F.count(trained).over(key), "__low": F.min(trained).over(key), "__high": F.max(trained).over(key)}
+    return rows.withColumns(stats).filter((F.col("__n") >= min_rows) & (F.col("__low") < F.col("__high"))).drop(*stats)
 
 
 def train_by_ticker(features: DataFrame, inputs=tuple(MODEL_INPUTS), test_size: float = 0.25, **tree_settings):
@@ -71,26 +70,19 @@ def train_by_ticker(features: DataFrame, inputs=tuple(MODEL_INPUTS), test_size:
     Returns ``(nodes, report, rows)``: the node table, one report row per ticker (status
     ``trained`` or ``skipped`` with NULL figures), and the labelled model rows.
     """
-    rows = training_rows(features, inputs, test_size).checkpoint()
-    train = rows.filter(F.col("split") == "train")
-    ok = eligible(train)
-    train_ok = class_weights(train.join(ok, "ticker", "left_semi"))
-    nodes, fitted = trees.fit_trees(train_ok, inputs, **tree_settings)
-    maps = trees.tree_maps(nodes, inputs)
-    leaf_p = nodes.filter(F.col("feature").isNull()).select(
-        "ticker", F.col("node_id").alias("leaf"),
-        (F.col("weight_up") / (F.col("weight_up") + F.col("weight_down"))).alias("probability_up"))
-    train_acc = _accuracy(fitted.join(leaf_p, ["ticker", "leaf"]), ["ticker"], "train_accuracy")
-    test = trees.route(rows.filter(F.col("split") == "test"), maps, max_depth=tree_settings.get("max_depth", trees.MAX_DEPTH))
-    test_acc = _accuracy(test, ["ticker"], "test_accuracy")
-    shape = trees.tree_shape(nodes)
+    rows = training_rows(features, inputs, test_size)
+    weighted = class_weights(eligible(rows), keys=("ticker", "split"))
+    nodes = trees.fit_nodes(weighted, inputs, test=F.col("split") == "test", **tree_settings).checkpoint()
+    leaf = F.col("feature").isNull()
+    fitted = nodes.groupBy("ticker").agg(
+        F.max(F.when(leaf, F.col("depth"))).alias("depth"), F.count_if(leaf).cast("int").alias("n_leaves"),
+        F.try_divide(F.sum("rows_right"), F.sum(F.when(leaf, F.col("n_rows")))).alias("train_accuracy"),
+        F.try_divide(F.sum("tested_right"), F.sum("tested")).alias("test_accuracy"))
     tickers = features.select("ticker").distinct()  # those without any labelled row are skipped, not lost
-    report = (tickers.join(shape, "ticker", "left").join(train_acc, "ticker", "left").join(test_acc, "ticker", "left")
-              .join(ok.withColumn("__ok", F.lit(True)), "ticker", "left"))
-    report = report.select(
-        "ticker", F.when(F.col("__ok"), F.lit("trained")).otherwise(F.lit("skipped")).alias("status"),
-        *[F.when(F.col("__ok"), F.col(c)).alias(c) for c in ("depth", "n_leaves", "train_accuracy", "test_accuracy")])
-    return nodes, report, rows
+    report = tickers.join(fitted, "ticker", "left").select(
+        "ticker", F.when(F.col("n_leaves").isNotNull(), F.lit("trained")).otherwise(F.lit("skipped")).alias("status"),
+        "depth", "n_leaves", "train_accuracy", "test_accuracy").checkpoint()
+    return nodes.drop("rows_right", "tested", "tested_right"), report, rows
 
 
 def cross_validate(features: DataFrame, inputs=tuple(MODEL_INPUTS), folds: int = 5, test_size: float = 0.25,
@@ -98,25 +90,23 @@ def cross_validate(features: DataFrame, inputs=tuple(MODEL_INPUTS), folds: int =
     """Stratified, unshuffled k-fold accuracy of the direction tree on each ticker's training rows.
 
     Folds are cut in date order within each class.  Each fold's tree is fitted on the other
-    folds with its own balanced weights; all ``tickers x folds`` trees grow in one job.
+    folds with its own balanced weights, and all trees of a ticker share one copy of its rows.
     Returns one row per trained ticker: the mean and population deviation of the accuracies.
     """
     rows = training_rows(features, inputs, test_size)
-    train = rows.filter(F.col("split") == "train")
-    ok = eligible(train)
-    train = train.join(ok, "ticker", "left_semi")
+    train = eligible(rows.filter(F.col("split") == "train"))
     fold = F.ntile(folds).over(Window.partitionBy("ticker", "target").orderBy("date")) - 1
-    train = train.withColumn("fold", fold.cast("int"))
-    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
-    fit_rows = train.withColumn("cv_fold", F.explode(others))
-    fit_rows = class_weights(fit_rows, keys=("ticker", "cv_fold"))
-    nodes, _ = trees.fit_trees(fit_rows, inputs, keys=("ticker", "cv_fold"), **tree_settings)
-    maps = trees.tree_maps(nodes, inputs, keys=("ticker", "cv_fold"))
-    held = train.withColumn("cv_fold", F.col("fold"))
-    scored = trees.route(held, maps, keys=("ticker", "cv_fold"),
-                         max_depth=tree_settings.get("max_depth", trees.MAX_DEPTH))
-    acc = _accuracy(scored, ["ticker", "cv_fold"], "acc")
-    return acc.groupBy("ticker").agg(F.avg("acc").alias("cv_mean"), F.stddev_pop("acc").alias("cv_std"))
+    names = list(inputs)
+
+    def validate(x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> Iterator[dict]:
+        for f in np.unique(fold):
+            held = fold == f
+            nodes = trees.grow(x[~held], y[~held], balanced_weights(y[~held]), names, **tree_settings)
+            right = sum(np.count_nonzero(y[held][rows] == guess) for _, guess, rows in trees.leaves(nodes, names, x[held]))
+            yield {"accuracy": right / np.count_nonzero(held)}
+
+    scored = trees.by_model(train.withColumn("fold", fold), ["ticker"], "accuracy double", ["features", "target", "fold"], validate)
+    return scored.groupBy("ticker").agg(F.avg("accuracy").alias("cv_mean"), F.stddev_pop("accuracy").alias("cv_std"))
 
 
 def score_rows(features: DataFrame, nodes: DataFrame, inputs=tuple(MODEL_INPUTS)) -> DataFrame:

@@ -1,6 +1,7 @@
 """Per-ticker training and cross-validation on planted rules."""
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
 
@@ -33,3 +34,18 @@ def test_cross_validation_scores_rows_left_out_of_the_fit(spark):
     # The noise column says nothing about rows that a tree has not seen.
     blind = {r["ticker"]: r["cv_mean"] for r in training.cross_validate(features, ["b"]).collect()}
     assert all(0.3 < mean < 0.7 for mean in blind.values()) and len(blind) == 2
+
+
+def test_training_stores_trees_and_no_model_rows(spark):
+    # Made-up rows: 20 noise inputs, of which 2,000 rows take 320,000 bytes.
+    rng, names = np.random.default_rng(3), [f"x{i}" for i in range(20)]
+    rows = [("AA", dt.date(2015, 1, 1) + dt.timedelta(day), *rng.normal(size=21).tolist()) for day in range(2000)]
+    features = spark.createDataFrame(rows, "ticker string, date date, overnight_delta double, " + ", ".join(f"{n} double" for n in names))
+
+    def stored():
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = stored()
+    nodes, report, _ = training.train_by_ticker(features, names)
+    assert [r["status"] for r in report.collect()] == ["trained"] and nodes.count() > 10
+    assert stored() - before < 100_000
