@@ -45,7 +45,9 @@ LEAF_FIELDS = "rows_right long, tested long, tested_right long"
 def _impurity(up: np.ndarray, down: np.ndarray) -> np.ndarray:
     """Gini impurity times total weight."""
     total = up + down
-    return total - (up * up + down * down) / np.maximum(total, np.finfo(float).tiny)
+    some = np.maximum(total, np.finfo(float).tiny)
+    up, down = up / some, down / some
+    return total * (1.0 - up * up - down * down)
 
 
 def _best_split(x: np.ndarray, up: np.ndarray, down: np.ndarray, order: np.ndarray, min_leaf: int) -> tuple[int, float, float] | None:
