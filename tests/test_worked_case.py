@@ -3,12 +3,14 @@
 import datetime as dt
 import io
 import contextlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators import evaluation, features, strategy
 from marketframe.operators.table import feature_table
+from marketframe.schema import BARS_SCHEMA
 
 # Made-up bars and probabilities for the worked case.
 BARS = [
@@ -92,6 +94,28 @@ def test_feature_plan_has_one_ticker_exchange_and_no_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def _plan(spark, df, mode):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    buf = io.StringIO()
+    try:
+        with contextlib.redirect_stdout(buf):
+            df.explain(mode=mode)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return buf.getvalue()
+
+
+def _longest_method(spark, df):
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", _plan(spark, df, "codegen")))
+
+
+def test_features_share_sorts_and_their_code_compiles(spark):
+    df = feature_table(spark.createDataFrame([], BARS_SCHEMA).repartition(2))
+    assert _plan(spark, df, "simple").count("Sort [") == 3
+    assert _longest_method(spark, df) <= 8000  # the JVM interprets longer methods
+
+
 def test_ticker_results_do_not_depend_on_other_tickers(spark):
     rows = [(t, dt.date(2024, 1, 1) + dt.timedelta(days=i), 10.0 + i % 7 + k, 12.0 + i % 7 + k, 9.0 + i % 7 + k,
              11.0 + (i * 3) % 5 + k, 100.0 + i) for k, t in enumerate(["A", "B"]) for i in range(300)]
