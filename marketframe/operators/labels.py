@@ -30,9 +30,11 @@ def direction_labels(features: DataFrame, horizon: int = 0, keep_unlabelled: boo
 def model_matrix(features: DataFrame, inputs=tuple(MODEL_INPUTS), keep: tuple = ()) -> DataFrame:
     """``features``: the model inputs as one array of doubles in fixed order.
 
-    Booleans become 1 or 0, and NULL, NaN and infinite values become 0, warm-up rows included.
+    Booleans become 1 or 0, and NULL, NaN and infinite values become 0, warm-up rows included.  The
+    check is one function over the array: written out for every input, it would make the generated
+    code too long for the JVM to compile.
     """
-    vec = F.array(*[zero_if_missing(c) for c in inputs])
+    vec = F.transform(F.array(*[F.col(c).cast("double") for c in inputs]), zero_if_missing)
     return features.select("ticker", "date", *keep, vec.alias("features"))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators import evaluation, features, strategy
+from marketframe.operators.labels import model_matrix
 from marketframe.operators.table import feature_table
 from marketframe.schema import BARS_SCHEMA
 
@@ -116,6 +117,10 @@ def test_features_share_sorts_and_their_code_compiles(spark):
     assert _longest_method(spark, df) <= 8000  # the JVM interprets longer methods
 
 
+def test_model_matrix_code_compiles(spark):
+    assert _longest_method(spark, model_matrix(feature_table(spark.createDataFrame([], BARS_SCHEMA).repartition(2)))) <= 8000
+
+
 def test_ticker_results_do_not_depend_on_other_tickers(spark):
     rows = [(t, dt.date(2024, 1, 1) + dt.timedelta(days=i), 10.0 + i % 7 + k, 12.0 + i % 7 + k, 9.0 + i % 7 + k,
              11.0 + (i * 3) % 5 + k, 100.0 + i) for k, t in enumerate(["A", "B"]) for i in range(300)]
