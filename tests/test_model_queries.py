@@ -1,5 +1,6 @@
 """Model-input queries agree with their reference SQL."""
 
+import numpy as np
 import pytest
 
 from marketframe.queries import model as q
@@ -35,3 +36,23 @@ def test_constant_and_duplicate_columns(spark):
     df = spark.createDataFrame(rows, "ticker string, a double, c double, a_copy double, z double")
     got = {(r.feature_a, r.feature_b): r.correlation for r in correlated_features(df, ["a", "c", "a_copy", "z"]).collect()}
     assert list(got) == [("a", "a_copy")] and abs(got[("a", "a_copy")] - 1.0) < 1e-12
+
+
+def test_correlation_of_every_pair_uses_its_own_rows():
+    from marketframe.operators.correlation import pair_correlations
+
+    # Made-up columns: gaps, a large offset, a flag that is set only where the first column is missing, and a constant.
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(400, 5)) * [1, 1e-4, 1, 1, 0] + [0, 1e4, 0, 0, 0.1]
+    x[:50, 0] = np.nan
+    x[:, 2] = x[:, 1] * 3 + draw.normal(size=400) * 1e-5
+    x[:, 3] = np.arange(400) < 50
+    got = pair_correlations(x)
+    both = ~np.isnan(x[:, 0])
+    assert abs(got[0, 1] - np.corrcoef(x[both, 0], x[both, 1])[0, 1]) < 1e-9
+    assert abs(got[1, 2] - np.corrcoef(x[:, 1], x[:, 2])[0, 1]) < 1e-9
+    assert np.isnan(got[0, 3]) and np.isnan(got[:4, 4]).all()
+
+
+def test_correlation_makes_no_row_per_pair(spark, sf001):
+    assert "Generate" not in q.correlated_features(spark, sf001)._jdf.queryExecution().toString()
