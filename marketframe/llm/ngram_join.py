@@ -8,6 +8,8 @@ link:
   of sizes a and b differ in at most (a + b) / 9 shingles, so among the first a / 4 + 1 ranges in
   which a set has shingles, one holds exactly the same shingles in both.  Such a range is a
   *signature*, and classes that share one form a tile.
+* This holds for any order of the ranges that all sets keep to.  Contents that many texts have in
+  common, such as those of a widespread passage, come last, so texts do not meet for these alone.
 * In each tile, all classes are first compared with one of them, which settles most groups of
   copies.  In tiles that still hold several components, each class is then compared with the
   likeliest member of another component.  What is left is compared in full, in chunks.
@@ -39,6 +41,10 @@ CHUNK_SHINGLES = 1 << 17
 FIRST_TILES = 8
 CLASSES_KEPT = 1_000_000
 MARKS = 1 << 20
+# Widespread ranges: counted in one of so many texts, from so many texts on, and the most that are kept.
+LOOK_AT = 16
+WIDESPREAD = 4
+COMMON_KEPT = 100_000
 # Four orders of the classes, so that a large group is compared with several of its members.
 ORDERS = np.array([0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x369DEA0F31A53F85], np.int64)
 
@@ -49,8 +55,11 @@ def class_key(shingles: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """Names of the hash ranges that a set enters tiles with."""
+def signatures(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray] | None = None, every: bool = False) -> np.ndarray:
+    """Names of the hash ranges that a set enters tiles with; with ``every``, of all that hold shingles.
+
+    ``common`` holds ascending names of widespread ranges and how often each was met; these come last.
+    """
     n = len(shingles)
     band = n.bit_length()
     bands = [band, band + 1] if 100 * n >= PERCENT << band else [band]
@@ -60,13 +69,18 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         at = ((shingles >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)  # ascends with the shingles
         first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
         content = np.add.reduceat(mix(shingles), first)
-        if len(first) <= n // 4:  # too few ranges are filled to promise an equal one; empty ones count too
+        if len(first) <= n // 4 and not every:  # too few ranges are filled to promise an equal one; empty ones count too
             empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), at[first])
             content = np.append(content, mix(empty + np.uint64(1)))
-        else:
-            content = content[:n // 4 + 1]
-        found.append(mix(content + np.uint64(b)))
-    return np.concatenate(found).view(np.int64)
+        names = mix(content + np.uint64(b)).view(np.int64)
+        if len(first) > n // 4 and not every:
+            if common is not None and len(common[0]):
+                place = np.minimum(np.searchsorted(common[0], names), len(common[0]) - 1)
+                met = np.where(common[0][place] == names, common[1][place], 0)
+                names = names[np.argsort(met, kind="stable")]
+            names = names[:n // 4 + 1]
+        found.append(names)
+    return np.concatenate(found)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
@@ -128,8 +142,26 @@ def _text_classes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, class long, bits binary")
 
 
+def _common_ranges(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Names of widespread hash ranges, ascending, and how often each was met in one of ``LOOK_AT`` texts.
+
+    They only order the ranges of every set, so links do not depend on which texts are looked at.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            found = [signatures(s, every=True) for s in shingle_sets(batch.column("text")) if len(s)]
+            yield pa.record_batch({"name": np.concatenate([np.empty(0, np.int64), *found])})
+
+    some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(LOOK_AT)) == 0).select("text")
+    met = some.mapInArrow(name, "name long").groupBy("name").count().filter(F.col("count") >= WIDESPREAD)
+    table = met.orderBy(F.desc("count"), "name").limit(COMMON_KEPT).toArrow().sort_by("name")
+    return table["name"].to_numpy(), table["count"].to_numpy()
+
+
 def _shared_signatures(docs: DataFrame) -> DataFrame:
     """``tile``, ``class`` and ``centre`` for every signature that at least two classes have."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_ranges(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are signed once
@@ -141,7 +173,7 @@ def _shared_signatures(docs: DataFrame) -> DataFrame:
                     continue
                 if len(seen) < CLASSES_KEPT:
                     seen.add(key)
-                tiles.append(signatures(s))
+                tiles.append(signatures(s, common.value))
                 classes.append(key ^ ORDERS[tiles[-1] & 3])
             yield pa.record_batch({"tile": np.concatenate(tiles), "place": np.concatenate(classes)})
 
@@ -256,13 +288,24 @@ def _open_tiles(shared: DataFrame, maps: DataFrame, links: DataFrame) -> DataFra
 def _chunk_pairs(tiles: DataFrame) -> DataFrame:
     """The members of open tiles, once for each chunk that their own one meets.
 
-    ``tile``, ``low`` and ``high`` name the pair of chunks, and ``upper`` tells members of the second.
+    Members of a tile's largest component have chunks of their own, which only meet those of the other
+    members.  ``tile``, ``low`` and ``high`` name the pair of chunks, and ``upper`` tells members of the second.
     """
-    others = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    return (tiles.withColumn("chunk", F.pmod(F.xxhash64("class"), F.col("chunks"))).withColumn("other", F.explode(others))
+    columns = ["tile", "low", "high", "upper", "class", "component"]
+    single = tiles.filter("chunks = 1").withColumns({"low": F.lit(0).cast("long"), "high": F.lit(0).cast("long"), "upper": F.lit(False)})
+    several = tiles.filter("chunks > 1")
+    groups = several.groupBy("tile", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("tile").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("members"))
+    rows = several.join(largest, "tile")
+    settled = F.col("component") == F.col("largest.component")
+    share = F.col("chunks") * F.col("largest.n") / F.col("members")
+    rows = rows.withColumns({"ours": F.ceil(share), "others": F.ceil(F.col("chunks") - share), "name": F.xxhash64("class")})
+    chunk = F.when(settled, F.col("others") + F.pmod("name", "ours")).otherwise(F.pmod("name", "others"))
+    met = F.when(settled, F.col("others")).otherwise(F.col("others") + F.col("ours"))
+    rows = (rows.withColumn("chunk", chunk).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
             .withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other"))
-            .withColumn("upper", (F.col("low") < F.col("high")) & (F.col("chunk") == F.col("high")))
-            .select("tile", "low", "high", "upper", "class", "component"))
+            .withColumn("upper", (F.col("low") < F.col("high")) & (F.col("chunk") == F.col("high"))))
+    return single.select(columns).union(rows.select(columns))
 
 
 def _compare_tiles(rows: DataFrame, contents: DataFrame, schema: str,

@@ -8,7 +8,7 @@ import pytest
 
 from marketframe.llm.licenses import license_notices
 from marketframe.llm.mixing import mix_sources, take_copies
-from marketframe.llm.ngram_join import similar_documents
+from marketframe.llm.ngram_join import _chunk_pairs, _shared_signatures, similar_documents
 from marketframe.llm.sharding import assign_shards
 from marketframe.llm.toxicity import fit, fit_corpus, held_out, score_corpus, score_documents
 
@@ -65,6 +65,30 @@ def test_large_group_of_near_copies_equals_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_of_pairs(rows)
 
 
+def test_texts_do_not_meet_for_a_widespread_passage_alone(spark):
+    rng, texts = np.random.default_rng(9), []
+    passage = rng.integers(0, 1 << 30, 24).tolist()
+    for _ in range(400):
+        words = rng.integers(0, 1 << 30, 100).tolist() + passage
+        texts += [" ".join(map(str, words)), " ".join(map(str, [1, *words[1:]]))]
+    rows = [(i, t, None, 1, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert _shared_signatures(docs).groupBy("tile").count().agg({"count": "max"}).first()[0] < 20
+    got = similar_documents(docs).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_of_pairs(rows)
+
+
+def test_members_of_one_component_meet_only_the_others(spark):
+    tiles = spark.range(5000).selectExpr("7L AS tile", "id AS class", "if(id < 4900, 0L, id) AS component", "20L AS chunks")
+    rows = _chunk_pairs(tiles).collect()
+    assert len(rows) < 3 * 5000
+    places = collections.defaultdict(set)
+    for r in rows:
+        places[r["class"]].add((r["low"], r["high"]))
+    for other in range(4900, 5000):
+        assert all(places[other] & places[member] for member in range(5000))
+
+
 def test_mix_meets_its_targets(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     got = mix_sources(docs).collect()
